@@ -390,3 +390,84 @@ def quality_scorecard(spark, root):
         _read(spark, root, "crm_sales_details"), _read(spark, root, "erp_cust_az12"),
         _read(spark, root, "erp_px_cat_g1v2"), AS_OF,
     )
+
+
+# ------------------------------------------------------------------ suite
+
+SUITE_CHECKS = [
+    "dup_customer_ids", "dup_product_ids", "untrimmed_customer_text", "untrimmed_product_names",
+    "untrimmed_sales_keys", "untrimmed_category_text", "customer_code_domains", "product_line_domain",
+    "erp_gender_domain", "category_domains", "country_domain", "silver_code_domains", "bad_product_costs",
+    "negative_costs_silver", "product_dates_out_of_order", "sales_dates_out_of_order_raw",
+    "sales_dates_out_of_order_silver", "sales_unknown_products", "sales_unknown_customers",
+    "invalid_ship_dates", "bad_order_date_length", "negative_ship_or_due_dates", "sales_repair_preview",
+    "unrepaired_sales_measures", "implausible_birth_dates", "future_birth_dates_silver",
+    "country_mapping_preview", "location_ids_with_dash", "facts_without_product", "facts_without_customer",
+]
+
+
+def check_findings(spark: SparkSession, root: str, as_of=AS_OF) -> dict[str, DataFrame]:
+    """Findings of every warehouse check, keyed by check name.
+
+    The gold dimensions are built once and shared by the two referential
+    checks.
+    """
+    from starforge.operators.joins import find_orphans
+
+    raw = {t: _read(spark, root, t) for t in BRONZE_TABLES}
+    customers = silver.silver_customers(raw["crm_cust_info"])
+    products = silver.silver_products(raw["crm_prd_info"])
+    sales = silver.silver_sales(raw["crm_sales_details"])
+    demographics = silver.silver_demographics(raw["erp_cust_az12"], as_of)
+    locations = silver.silver_locations(raw["erp_loc_a101"])
+    dim_p = gold.dim_products(products, silver.silver_categories(raw["erp_px_cat_g1v2"]))
+    dim_c = gold.dim_customers(customers, demographics, locations)
+    fact = gold.fact_sales(sales, dim_p, dim_c)
+    q = quality
+    return {
+        "dup_customer_ids": q.dup_customer_ids(raw["crm_cust_info"]),
+        "dup_product_ids": q.dup_product_ids(raw["crm_prd_info"]),
+        "untrimmed_customer_text": q.untrimmed_customer_text(raw["crm_cust_info"]),
+        "untrimmed_product_names": q.untrimmed_product_names(raw["crm_prd_info"]),
+        "untrimmed_sales_keys": q.untrimmed_sales_keys(raw["crm_sales_details"]),
+        "untrimmed_category_text": q.untrimmed_category_text(raw["erp_px_cat_g1v2"]),
+        "customer_code_domains": q.customer_code_domains(raw["crm_cust_info"]),
+        "product_line_domain": q.product_line_domain(raw["crm_prd_info"]),
+        "erp_gender_domain": q.erp_gender_domain(raw["erp_cust_az12"]),
+        "category_domains": q.category_domains(raw["erp_px_cat_g1v2"]),
+        "country_domain": q.country_domain(raw["erp_loc_a101"]),
+        "silver_code_domains": q.silver_code_domains(customers, products, demographics, locations),
+        "bad_product_costs": q.bad_product_costs(raw["crm_prd_info"]),
+        "negative_costs_silver": q.negative_costs_silver(products),
+        "product_dates_out_of_order": q.product_dates_out_of_order(products),
+        "sales_dates_out_of_order_raw": q.sales_dates_out_of_order_raw(raw["crm_sales_details"]),
+        "sales_dates_out_of_order_silver": q.sales_dates_out_of_order_silver(sales),
+        "sales_unknown_products": q.sales_unknown_products(raw["crm_sales_details"], raw["crm_prd_info"]),
+        "sales_unknown_customers": q.sales_unknown_customers(raw["crm_sales_details"], raw["crm_cust_info"]),
+        "invalid_ship_dates": q.invalid_ship_dates(raw["crm_sales_details"]),
+        "bad_order_date_length": q.bad_order_date_length(raw["crm_sales_details"]),
+        "negative_ship_or_due_dates": q.negative_ship_or_due_dates(raw["crm_sales_details"]),
+        "sales_repair_preview": q.sales_repair_preview(raw["crm_sales_details"]),
+        "unrepaired_sales_measures": q.unrepaired_sales_measures(sales),
+        "implausible_birth_dates": q.implausible_birth_dates(raw["erp_cust_az12"], as_of),
+        "future_birth_dates_silver": q.future_birth_dates_silver(demographics, as_of),
+        "country_mapping_preview": q.country_mapping_preview(raw["erp_loc_a101"]),
+        "location_ids_with_dash": q.location_ids_with_dash(locations),
+        "facts_without_product": find_orphans(fact, dim_p.df, "product_key", "product_key", dim_p.rows),
+        "facts_without_customer": find_orphans(fact, dim_c.df, "customer_key", "customer_key", dim_c.rows),
+    }
+
+
+def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Run every warehouse check, keep its findings for review, and report how many rows each found.
+
+    Findings are written as tables of the ``checks`` area of the session's
+    warehouse (one full-refresh table per check); rows are counted during
+    the write, so each check runs once.
+    """
+    from starforge.sources.warehouse import Warehouse, default_root
+
+    warehouse = Warehouse(spark, default_root(spark))
+    findings = check_findings(spark, root)
+    counts = [(name, warehouse.full_refresh(findings[name], "checks", name)) for name in SUITE_CHECKS]
+    return spark.createDataFrame(counts, "check_name string, finding_rows bigint")
