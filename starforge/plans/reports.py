@@ -87,7 +87,7 @@ def customers_by_country_gender(customers: Dimension) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(sales: DataFrame, products: Dimension, customers: Dimension, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_customers(sales: DataFrame, products: Dimension, customers: Dimension, rsd: float = 0.015) -> DataFrame:
     """Approximate distinct buying customers per order month (HyperLogLog++), exact line counts."""
     lines = sales_with_dimensions(sales, products, customers, [], ["customer_key"])
     return (
@@ -129,33 +129,32 @@ def product_version_summary(products: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.015) -> DataFrame:
     """Row count, NULL count and approximate distinct count of every column of every table.
 
-    One aggregation pass per table computes all its columns at once.
+    Every table is turned into long form (one row per cell holding the
+    table, the column, a NULL flag and a 64-bit hash of the value) and all
+    tables are aggregated together by (table, column): exact counts plus a
+    HyperLogLog++ sketch per group.  Sketches merge map-side, so memory per
+    task is fixed whatever the data size.  ``rsd`` 0.015 gives a standard
+    error near 1.2%, well inside a 5% tolerance.
     """
-    out = None
+    long_form = None
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
-        wide = df.agg(*aggs)
-        stacked = wide.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(name).alias("table_name"),
-                            F.lit(c).alias("column_name"),
-                            F.col("_rows").alias("row_count"),
-                            F.col(f"_n{i}").alias("null_count"),
-                            F.col(f"_d{i}").alias("approx_distinct"),
-                        )
-                        for i, c in enumerate(df.columns)
-                    ]
+        cells = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(c).isNull().alias("is_null"),
+                    F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"),
                 )
-            )
+                for c in df.columns
+            ]
         )
-        out = stacked if out is None else out.unionByName(stacked)
-    return out
+        part = df.select(F.lit(name).alias("table_name"), F.inline(cells))
+        long_form = part if long_form is None else long_form.unionByName(part)
+    return long_form.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("is_null")).alias("null_count"),
+        F.approx_count_distinct("h", rsd).alias("approx_distinct"),
+    )
