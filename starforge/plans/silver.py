@@ -9,6 +9,7 @@ other four are single-stage projections.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,12 +112,15 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     )
 
 
-def silver_sales(crm_sales_details: DataFrame) -> DataFrame:
+def silver_sales(crm_sales_details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order lines with parsed dates and repaired amount and price; every line kept.
 
     Both repairs read the source row, so they are computed in one projection.
+    ``keep`` names extra leading columns to carry through (e.g. the source
+    file and line).
     """
     return crm_sales_details.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",

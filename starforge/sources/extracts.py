@@ -104,21 +104,22 @@ def table_of(file_name: Column | str = "file_name") -> Column:
     return out
 
 
-def parse_extract(lines: DataFrame, table: str, keep_source: bool = True) -> DataFrame:
+def parse_extract(lines: DataFrame, table: str, keep_source: bool = True, keep_received: bool = False) -> DataFrame:
     """Typed rows of one bronze table from the raw lines of its extract folder.
 
-    Returns ``file_name, line_no`` (when ``keep_source``) and the declared
-    columns, one row per data line that parses.  Resent files count like
-    any other file.
+    Returns ``file_name, line_no`` (when ``keep_source``), ``received_at``
+    (when ``keep_received``) and the declared columns, one row per data line
+    that parses.  Resent files count like any other file.
     """
     spec = EXTRACT_BY_TABLE[table]
     text = line_text(F.col("line"))
+    source = ["file_name", "line_no"] + (["received_at"] if keep_received else [])
     selected = lines.where(F.col("file_name").startswith(F.lit(spec.prefix))).select(
-        "file_name", "line_no", text.alias("_text")
+        *source, text.alias("_text")
     )
     fields = _fields(F.col("_text"))
     staged = selected.where(is_data_line(F.col("line_no"), F.col("_text"))).select(
-        "file_name", "line_no", fields.alias("_f")
+        *source, fields.alias("_f")
     )
     typed = []
     ok = F.size(F.col("_f")) == spec.field_count
@@ -126,7 +127,7 @@ def parse_extract(lines: DataFrame, table: str, keep_source: bool = True) -> Dat
         value, parsed = _typed_field(F.element_at(F.col("_f"), i + 1), dtype)
         typed.append(value.cast(dtype).alias(name))
         ok = ok & parsed
-    out = staged.where(ok).select("file_name", "line_no", *[c for c in typed])
+    out = staged.where(ok).select(*source, *typed)
     if not keep_source:
         out = out.drop("file_name", "line_no")
     return out
