@@ -28,21 +28,24 @@ def has_reference_sql(name: str) -> bool:
     return _path(name) is not None
 
 
-def reference_sql(name: str) -> str:
-    """SQL text of query ``name`` with every ``{{other}}`` include expanded."""
-    p = _path(name)
-    if p is None:
-        raise KeyError(f"no reference SQL for {name}")
-    text = p.read_text()
+def expand_includes(text: str) -> str:
+    """``text`` with every ``{{name}}`` replaced by that query's SQL (comments dropped)."""
 
     def expand(m: re.Match) -> str:
         body = reference_sql(m.group(1))
-        body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
-        return body
+        return "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
 
     return _INCLUDE.sub(expand, text).strip().rstrip(";")
 
 
+def reference_sql(name: str) -> str:
+    """SQL text of query ``name`` with every ``{{other}}`` include expanded."""
+    p = _path(name)
+    if p is None:
+        raise KeyError(f"no reference SQL for {name}")
+    return expand_includes(p.read_text())
+
+
 def reference_sql_names() -> list[str]:
     """Names of all queries that have reference SQL."""
     return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
