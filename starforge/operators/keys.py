@@ -2,8 +2,9 @@
 
 A global ``row_number() OVER (ORDER BY ...)`` moves every row into one
 partition.  Instead the rows are range-partitioned on the order columns,
-sorted within each partition, and materialised with a reliable checkpoint so
-both passes below see the same split.  Only the per-partition row counts
+sorted within each partition, tagged with their partition and position, and
+staged as a Parquet table in the shared checkpoint folder so both passes
+below see the same split.  Only the per-partition row counts
 (one small number per partition) reach the driver; their prefix sums become
 the offset added to each row's position inside its partition.
 """
@@ -56,7 +57,7 @@ def number_rows(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    staged = materialize(staged)
+    staged = materialize(staged, name)
     counts = {r["_pid"]: r["n"] for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for pid in range(max(counts, default=-1) + 1):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: write ``df`` to the shared checkpoint folder and cut lineage.
+def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where two passes must see exactly the same rows and partitions
-    (range partition bounds are sampled), and so a lost executor recomputes
-    from the checkpoint rather than from the sources.
+    This cuts lineage: later passes read the same rows (range partition
+    bounds are sampled, so recomputing could split rows differently), and a
+    lost executor re-reads the staged files instead of recomputing the
+    sources.  Parquet keeps the staged data compressed and columnar and
+    gives the planner real size statistics for join choices.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
