@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import gold, silver
+from starforge.session import materialize
 from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, GOLD_COLUMNS, LOAD_STAMP_COLUMN, SILVER_COLUMNS
 from starforge.sources import extracts
 from starforge.sources.tables import read_table
@@ -44,15 +45,32 @@ def _write_report(warehouse: Warehouse, name: str, rows: list[tuple], schema: st
     return report
 
 
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Classify every extract line once and stage the result partitioned by bronze table.
+
+    Each bronze table and the quarantine then read only their own rows
+    (partition pruning) instead of scanning all raw lines again.
+    """
+    classified = extracts.classify_lines(lines).select(
+        "file_name", "received_at", "line_no", "line", "is_data", "reason", "table_name"
+    )
+    return materialize(classified, "extract_lines", partition_by=["table_name"])
+
+
 def load_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Refresh the six bronze tables and the quarantine from all extract lines.
 
-    Returns the load report ``table_name, status, rows_loaded,
-    rows_rejected, seconds``; it is also appended to the warehouse audit.
+    The lines are classified and staged once; the quarantine and each table
+    read the staged rows.  Returns the load report ``table_name, status,
+    rows_loaded, rows_rejected, seconds``; it is also appended to the
+    warehouse audit.
     """
     run_id = _run_id()
+    staged = stage_lines(lines)
     rejected_obs = Observation(f"rejected_{run_id}")
-    quarantine = extracts.quarantine_lines(lines).observe(
+    quarantine = staged.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "table_name", "line", "reason"
+    ).observe(
         rejected_obs,
         *[F.count_if(F.col("table_name") == F.lit(t)).alias(t) for t in BRONZE_TABLES],
     )
@@ -62,7 +80,8 @@ def load_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     for table in BRONZE_TABLES:
         start = time.monotonic()
         try:
-            parsed = extracts.parse_extract(lines, table, keep_source=False)
+            good = staged.where((F.col("table_name") == table) & F.col("is_data") & F.col("reason").isNull())
+            parsed = extracts.parse_extract(good, table, keep_source=False)
             n = warehouse.full_refresh(parsed, "bronze", table, BRONZE_COLUMNS[table])
         except Exception as exc:
             rows.append((table, "failed", 0, int(rejected[table]), time.monotonic() - start))
