@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import materialize
+
 
 def close_validity(
     df: DataFrame,
@@ -14,6 +16,7 @@ def close_validity(
     start: str,
     order: Sequence[str],
     end: str = "valid_to",
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Rebuild validity periods from start times alone.
 
@@ -21,12 +24,55 @@ def close_validity(
     then ``order`` (ascending, NULLs first).  Each version ends the day
     before the date of the next version's start and the last version stays
     open (NULL end).  Equal starts therefore give an end one day before the
-    start, which the date-order check reports.  One shuffle on the keys.
+    start, which the date-order check reports.
+
+    An entity with a very large share of the versions must not land in one
+    task, so the rows are range-partitioned on (key, start, order) and
+    staged with their partition and position.  The next version is then
+    found within each partition (balanced by the range split); only the last
+    row of a partition can have its successor in another partition, and that
+    successor is the first row of the next non-empty partition, taken from a
+    one-row-per-partition table that is broadcast.
     """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    w = Window.partitionBy(*key_cols).orderBy(F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
-    next_start = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.date_sub(F.to_date(next_start), 1))
+    key = key_cols[0] if len(key_cols) == 1 else F.struct(*key_cols)
+    ordering = [F.col("_k").asc_nulls_first(), F.col(start).asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in order
+    ]
+    staged = materialize(
+        df.withColumn("_k", key)
+        .repartitionByRange(n, *ordering)
+        .sortWithinPartitions(*ordering)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "validity",
+    )
+    # One row per non-empty partition: its first (key, start).  The count is
+    # bounded by the number of partitions, so it is collected and each
+    # partition is paired with the first row of the next non-empty one.
+    firsts = sorted(
+        (r["_pid"], r["_f"]["_k"], r["_f"][start])
+        for r in staged.groupBy("_pid").agg(F.min(F.struct("_pos", "_k", start)).alias("_f")).collect()
+    )
+    pairs = [(p, nk, ns) for (p, _, _), (_, nk, ns) in zip(firsts, firsts[1:])]
+    types = {f.name: f.dataType.simpleString() for f in staged.schema.fields}
+    boundary = spark.createDataFrame(pairs, f"_pid int, _bk {types['_k']}, _bs {types[start]}")
+    within = Window.partitionBy("_pid").orderBy("_pos")
+    nxt = staged.select(
+        *df.columns,
+        "_k",
+        "_pid",
+        F.lead("_pos").over(within).alias("_np"),
+        F.lead("_k").over(within).alias("_nk"),
+        F.lead(start).over(within).alias("_ns"),
+    )
+    joined = nxt.join(F.broadcast(boundary), "_pid", "left")
+    next_start = F.when(
+        F.col("_np").isNull(), F.when(F.col("_k").eqNullSafe(F.col("_bk")), F.col("_bs"))
+    ).when(F.col("_nk").eqNullSafe(F.col("_k")), F.col("_ns"))
+    return joined.select(*df.columns, F.date_sub(F.to_date(next_start), 1).alias(end))
 
 
 def version_at(

@@ -81,3 +81,15 @@ def test_keys_not_in_matches_sql(spark):
         right.createOrReplaceTempView("r")
         sql = spark.sql("SELECT k FROM l WHERE k NOT IN (SELECT k FROM r)").collect()
         assert sorted([r[0] for r in sql], key=lambda v: (v is not None, v)) == expected[name], name
+
+
+def test_close_validity_splits_a_hot_key(spark):
+    rng = random.Random(11)
+    rows = [("HOT", dt.datetime(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 400)), i) for i in range(900)]
+    rows += [(rng.choice(["a", "b", None]), dt.datetime(2021, 1, 1) + dt.timedelta(days=rng.randint(0, 30)), 1000 + i) for i in range(300)]
+    rows += [("HOT", None, 5000), (None, None, 5001)]
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
+    got = sorted(map(tuple, close_validity(df, ["k"], "s", ["id"], "e", num_partitions=9).collect()), key=lambda r: r[2])
+    w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
+    ref = df.withColumn("e", F.date_sub(F.to_date(F.lead("s").over(w)), 1))
+    assert got == sorted(map(tuple, ref.collect()), key=lambda r: r[2])
