@@ -44,36 +44,86 @@ def is_data_line(line_no: Column, text: Column) -> Column:
     return (line_no != 1) & (F.trim(text) != F.lit(""))
 
 
-def _typed_field(raw: Column, dtype: str) -> tuple[Column, Column]:
-    """Typed value of one raw field and whether it parsed.
+# Digit strings this short always fit the type; longer ones are range-checked by a cast.
+_SAFE_DIGITS = {"int": 9, "bigint": 18}
 
-    An empty field is NULL and always parses.
+
+def _days_in_month(y: Column, m: Column) -> Column:
+    return F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+
+
+def _date_parts(raw: Column) -> tuple[Column, Column, Column]:
+    return (
+        F.substring(raw, 1, 4).try_cast("int"),
+        F.substring(raw, 6, 2).try_cast("int"),
+        F.substring(raw, 9, 2).try_cast("int"),
+    )
+
+
+def _real_day(y: Column, m: Column, d: Column) -> Column:
+    """True when (y, m, d) names a real day; no invalid date is ever built."""
+    month_ok = (y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1)
+    safe_y = F.when(month_ok, y).otherwise(F.lit(2000))
+    safe_m = F.when(month_ok, m).otherwise(F.lit(1))
+    return F.coalesce(month_ok & (d <= _days_in_month(safe_y, safe_m)), F.lit(False))
+
+
+def _field_ok(raw: Column, dtype: str) -> Column:
+    """Whether one raw field parses as ``dtype``; an empty field always parses.
+
+    Built only from pattern tests and small integer arithmetic, so checking
+    a line never pays for building its typed values.
+    """
+    if dtype == "string":
+        return F.lit(True)
+    empty = raw == F.lit("")
+    if dtype in ("int", "bigint"):
+        short = raw.rlike(rf"\A-?[0-9]{{1,{_SAFE_DIGITS[dtype]}}}\z")
+        long_digits = raw.rlike(_INT_PATTERN)
+        return F.when(empty | short, F.lit(True)).when(long_digits, raw.try_cast(dtype).isNotNull()).otherwise(F.lit(False))
+    if dtype == "date":
+        y, m, d = _date_parts(raw)
+        return F.when(empty, F.lit(True)).when(raw.rlike(_DATE_PATTERN), _real_day(y, m, d)).otherwise(F.lit(False))
+    if dtype == "timestamp_ntz":
+        y, m, d = _date_parts(raw)
+        time_ok = (F.length(raw) == 10) | (
+            (F.substring(raw, 12, 2).try_cast("int") < 24)
+            & (F.substring(raw, 15, 2).try_cast("int") < 60)
+            & (F.substring(raw, 18, 2).try_cast("int") < 60)
+        )
+        return (
+            F.when(empty, F.lit(True))
+            .when(raw.rlike(_TIMESTAMP_PATTERN), _real_day(y, m, d) & time_ok)
+            .otherwise(F.lit(False))
+        )
+    raise ValueError(f"unsupported extract column type: {dtype}")
+
+
+def _field_value(raw: Column, dtype: str) -> Column:
+    """Typed value of one raw field that :func:`_field_ok` accepted (NULL when empty).
+
+    Never raises: anything that would not parse gives NULL.
     """
     empty = raw == F.lit("")
     if dtype == "string":
-        return F.when(~empty, raw), F.lit(True)
+        return F.when(~empty, raw)
     if dtype in ("int", "bigint"):
-        value = F.when(raw.rlike(_INT_PATTERN), raw.try_cast(dtype))
-    elif dtype == "date":
-        value = F.when(raw.rlike(_DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
-    elif dtype == "timestamp_ntz":
-
-        def part(i: int) -> Column:
-            return F.regexp_extract(raw, _TIMESTAMP_PATTERN, i)
-
-        time_given = part(4) != F.lit("")
-        hour = F.when(time_given, part(4).cast("int")).otherwise(F.lit(0))
-        minute = F.when(time_given, part(5).cast("int")).otherwise(F.lit(0))
-        second = F.when(time_given, part(6).cast("int")).otherwise(F.lit(0))
-        value = F.when(
-            raw.rlike(_TIMESTAMP_PATTERN) & (second < 60),
-            F.try_make_timestamp_ntz(
-                part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second.cast("decimal(8,6)")
-            ),
+        return F.when(~empty, raw.try_cast(dtype))
+    if dtype == "date":
+        y, m, d = _date_parts(raw)
+        real = ~empty & raw.rlike(_DATE_PATTERN) & _real_day(y, m, d)
+        return F.when(real, F.make_date(F.when(real, y).otherwise(2000), F.when(real, m).otherwise(1), F.when(real, d).otherwise(1)))
+    if dtype == "timestamp_ntz":
+        y, m, d = _date_parts(raw)
+        with_time = F.length(raw) > 10
+        hour = F.when(with_time, F.substring(raw, 12, 2).try_cast("int")).otherwise(F.lit(0))
+        minute = F.when(with_time, F.substring(raw, 15, 2).try_cast("int")).otherwise(F.lit(0))
+        second = F.when(with_time, F.substring(raw, 18, 2).try_cast("int")).otherwise(F.lit(0))
+        return F.when(
+            ~empty & raw.rlike(_TIMESTAMP_PATTERN) & _real_day(y, m, d) & (second < 60),
+            F.try_make_timestamp_ntz(y, m, d, hour, minute, second.cast("decimal(8,6)")),
         )
-    else:
-        raise ValueError(f"unsupported extract column type: {dtype}")
-    return F.when(~empty, value), empty | value.isNotNull()
+    raise ValueError(f"unsupported extract column type: {dtype}")
 
 
 def _fields(text: Column) -> Column:
@@ -84,10 +134,8 @@ def _reason_for(spec: ExtractFolder, fields: Column) -> Column:
     """'field_count', 'bad_value' or NULL (parses) for a data line of ``spec``."""
     ok = F.lit(True)
     for i, (_, dtype) in enumerate(spec.columns):
-        if dtype == "string":
-            continue
-        _, parsed = _typed_field(F.element_at(fields, i + 1), dtype)
-        ok = ok & parsed
+        if dtype != "string":
+            ok = ok & _field_ok(F.try_element_at(fields, F.lit(i + 1)), dtype)
     return (
         F.when(F.size(fields) != spec.field_count, F.lit(FIELD_COUNT))
         .when(~ok, F.lit(BAD_VALUE))
@@ -124,9 +172,10 @@ def parse_extract(lines: DataFrame, table: str, keep_source: bool = True, keep_r
     typed = []
     ok = F.size(F.col("_f")) == spec.field_count
     for i, (name, dtype) in enumerate(spec.columns):
-        value, parsed = _typed_field(F.element_at(F.col("_f"), i + 1), dtype)
-        typed.append(value.cast(dtype).alias(name))
-        ok = ok & parsed
+        raw = F.try_element_at(F.col("_f"), F.lit(i + 1))
+        typed.append(_field_value(raw, dtype).cast(dtype).alias(name))
+        if dtype != "string":
+            ok = ok & _field_ok(raw, dtype)
     out = staged.where(ok).select(*source, *typed)
     if not keep_source:
         out = out.drop("file_name", "line_no")
