@@ -130,18 +130,6 @@ def _fields(text: Column) -> Column:
     return F.split(text, ",", -1)
 
 
-def _reason_for(spec: ExtractFolder, fields: Column) -> Column:
-    """'field_count', 'bad_value' or NULL (parses) for a data line of ``spec``."""
-    ok = F.lit(True)
-    for i, (_, dtype) in enumerate(spec.columns):
-        if dtype != "string":
-            ok = ok & _field_ok(F.try_element_at(fields, F.lit(i + 1)), dtype)
-    return (
-        F.when(F.size(fields) != spec.field_count, F.lit(FIELD_COUNT))
-        .when(~ok, F.lit(BAD_VALUE))
-    )
-
-
 def table_of(file_name: Column | str = "file_name") -> Column:
     """Bronze table that receives a file, from its source folder; NULL if none."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
@@ -176,17 +164,30 @@ def parse_extract(lines: DataFrame, table: str, keep_source: bool = True, keep_r
         typed.append(_field_value(raw, dtype).cast(dtype).alias(name))
         if dtype != "string":
             ok = ok & _field_ok(raw, dtype)
-    out = staged.where(ok).select(*source, *typed)
+    # Each line yields its typed row only when it parses.  The row is built
+    # in one projection and emitted through ``inline``, so the split fields
+    # are computed once per line (a filter on the same test would repeat the
+    # split for every field it reads).
+    row = F.when(ok, F.array(F.struct(*typed)))
+    out = staged.select(*source, F.inline(row))
     if not keep_source:
         out = out.drop("file_name", "line_no")
     return out
 
 
+def _typed_positions() -> list[tuple[int, str]]:
+    """Distinct (field position, type) pairs that some extract folder must validate."""
+    return sorted({(i, dtype) for spec in EXTRACT_FOLDERS for i, (_, dtype) in enumerate(spec.columns) if dtype != "string"})
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every raw line with its table, whether it is a data line, and its reject reason.
 
     Columns: ``file_name, received_at, line_no, line, table_name, is_data,
     reason`` (``reason`` NULL for lines that parse or are not data lines).
+    Each distinct (position, type) check is computed once per line as a
+    flag; a folder's verdict combines the flags of its own fields, which
+    keeps the generated code small whatever the number of folders.
     """
     text = line_text(F.col("line"))
     staged = lines.select(
@@ -196,22 +197,35 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line",
         table_of("file_name").alias("table_name"),
         text.alias("_text"),
+    ).withColumn("_f", _fields(F.col("_text")))
+    positions = _typed_positions()
+    flags = staged.select(
+        "file_name",
+        "received_at",
+        "line_no",
+        "line",
+        "table_name",
+        is_data_line(F.col("line_no"), F.col("_text")).alias("is_data"),
+        F.size("_f").alias("_n"),
+        *[_field_ok(F.try_element_at(F.col("_f"), F.lit(i + 1)), d).alias(f"_ok{i}_{d}") for i, d in positions],
     )
-    is_data = is_data_line(F.col("line_no"), F.col("_text"))
-    fields = _fields(F.col("_text"))
     reason = None
     for spec in EXTRACT_FOLDERS:
+        ok = F.lit(True)
+        for i, (_, dtype) in enumerate(spec.columns):
+            if dtype != "string":
+                ok = ok & F.col(f"_ok{i}_{dtype}")
+        verdict = F.when(F.col("_n") != spec.field_count, F.lit(FIELD_COUNT)).when(~ok, F.lit(BAD_VALUE))
         cond = F.col("table_name") == F.lit(spec.table)
-        r = _reason_for(spec, fields)
-        reason = F.when(cond, r) if reason is None else reason.when(cond, r)
-    return staged.select(
+        reason = F.when(cond, verdict) if reason is None else reason.when(cond, verdict)
+    return flags.select(
         "file_name",
         "received_at",
         "line_no",
         "line",
         "table_name",
-        is_data.alias("is_data"),
-        F.when(is_data, reason).alias("reason"),
+        "is_data",
+        F.when(F.col("is_data"), reason).alias("reason"),
     )
 
 
@@ -221,11 +235,14 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     Columns: ``file_name, line_no, table_name, line, reason``; the line is
     kept exactly as stored.
     """
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "table_name", "line", "reason")
+    c = classify_lines(lines)
+    # Emitted through ``inline`` rather than filtered, so the checks are not
+    # copied into a filter condition (see :func:`parse_extract`).
+    row = F.when(
+        F.col("reason").isNotNull(),
+        F.array(F.struct("file_name", "line_no", "table_name", "line", "reason")),
     )
+    return c.select(F.inline(row))
 
 
 def arrival_report(lines: DataFrame) -> DataFrame:
