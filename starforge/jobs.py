@@ -471,3 +471,13 @@ def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
     findings = check_findings(spark, root)
     counts = [(name, warehouse.full_refresh(findings[name], "checks", name)) for name in SUITE_CHECKS]
     return spark.createDataFrame(counts, "check_name string, finding_rows bigint")
+
+
+def yearly_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per order year and category with the previous year's sales."""
+    return reports.yearly_category_sales(*_star(spark, root))
+
+
+def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped and late fact lines per order month."""
+    return reports.late_shipments_by_month(*_star(spark, root))

@@ -158,3 +158,39 @@ def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.015) -> D
         F.count_if(F.col("is_null")).alias("null_count"),
         F.approx_count_distinct("h", rsd).alias("approx_distinct"),
     )
+
+
+def yearly_category_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+    """Sales and lines per order year and product category, beside the previous calendar year.
+
+    Lines without an order date are left out.  ``previous_year_sales`` is
+    the same category's total in the year before (NULL if it had no lines
+    then).  The year-over-year pairing joins the small aggregate to itself,
+    never the fact.
+    """
+    lines = sales_with_dimensions(sales, products, customers, ["category"], [])
+    totals = (
+        lines.where(F.col("sls_order_dt").isNotNull())
+        .groupBy(F.year("sls_order_dt").alias("order_year"), "category")
+        .agg(F.sum("sls_sales").cast("long").alias("total_sales"), F.count(F.lit(1)).alias("line_count"))
+    )
+    previous = totals.select(
+        (F.col("order_year") + 1).alias("_y"), F.col("category").alias("_c"), F.col("total_sales").alias("previous_year_sales")
+    )
+    cond = (totals["order_year"] == previous["_y"]) & totals["category"].eqNullSafe(previous["_c"])
+    return totals.join(previous, cond, "left").select(
+        "order_year", "category", "total_sales", "line_count", "previous_year_sales"
+    )
+
+
+def late_shipments_by_month(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+    """Per order month: fact lines shipped, lines shipped after their due date, and the late share."""
+    lines = sales_with_dimensions(sales, products, customers, [], [])
+    shipped = F.col("sls_ship_dt").isNotNull()
+    late = shipped & F.col("sls_due_dt").isNotNull() & (F.col("sls_ship_dt") > F.col("sls_due_dt"))
+    return (
+        lines.where(F.col("sls_order_dt").isNotNull())
+        .groupBy(F.trunc("sls_order_dt", "month").alias("order_month"))
+        .agg(F.count_if(shipped).alias("shipped_lines"), F.count_if(late).alias("late_lines"))
+        .withColumn("late_share", F.when(F.col("shipped_lines") > 0, F.col("late_lines") / F.col("shipped_lines")))
+    )
