@@ -38,11 +38,14 @@ def close_validity(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     key = key_cols[0] if len(key_cols) == 1 else F.struct(*key_cols)
+    # The unique row id last in the range key also splits runs of identical
+    # versions over partitions; the boundary repair below stitches them.
     ordering = [F.col("_k").asc_nulls_first(), F.col(start).asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in order
-    ]
+    ] + [F.col("_tb")]
     staged = materialize(
         df.withColumn("_k", key)
+        .withColumn("_tb", F.monotonically_increasing_id())
         .repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn("_pid", F.spark_partition_id())

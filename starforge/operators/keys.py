@@ -50,9 +50,13 @@ def number_rows(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordering = _ordering(order)
+    # A unique row id as the last range key spreads rows that tie on every
+    # order column (such as many exact copies) over several partitions; tied
+    # rows stay contiguous, so they still get consecutive numbers.
+    ordering = _ordering(order) + [F.col("_tb")]
     staged = (
-        df.repartitionByRange(n, *ordering)
+        df.withColumn("_tb", F.monotonically_increasing_id())
+        .repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -297,7 +297,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     cand_lines = lines.select("file_name", "line_no", "line").join(
         candidates.select("file_name", "first_file"), "file_name"
     )
-    first_lines = lines.select(
+    # Only the first files of candidate groups are needed on this side; the
+    # semi-join keeps the verification from reading every line of every file.
+    firsts = candidates.select(F.col("first_file").alias("file_name")).distinct()
+    first_lines = lines.join(firsts, "file_name", "left_semi").select(
         F.col("file_name").alias("first_file"), F.col("line_no"), F.col("line")
     )
     matched = (

@@ -93,3 +93,24 @@ def test_close_validity_splits_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
     ref = df.withColumn("e", F.date_sub(F.to_date(F.lead("s").over(w)), 1))
     assert got == sorted(map(tuple, ref.collect()), key=lambda r: r[2])
+
+
+def test_number_rows_spreads_identical_rows(spark):
+    rows = [("same", 1)] * 3000 + [("other", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    numbered = number_rows(df, ["t", "n"], "key", num_partitions=6)
+    keys = sorted(r[0] for r in numbered.df.collect())
+    assert keys == list(range(1, 3101))
+    assert numbered.rows == 3100
+    first = numbered.df.where("t = 'other'").agg(F.min("key"), F.max("key")).collect()[0]
+    assert (first[0], first[1]) == (1, 100)
+
+
+def test_close_validity_with_identical_versions(spark):
+    rows = [("K", dt.datetime(2020, 1, 1), 1)] * 500 + [("K", dt.datetime(2020, 6, 1), 2)]
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
+    got = close_validity(df, ["k"], "s", ["id"], "e", num_partitions=5)
+    ends = got.groupBy("id", "e").count().collect()
+    assert sorted((r["id"], r["e"], r["count"]) for r in ends if r["id"] == 2) == [(2, None, 1)]
+    first = sorted(((r["e"], r["count"]) for r in ends if r["id"] == 1), key=str)
+    assert first == [(D(2019, 12, 31), 499), (D(2020, 5, 31), 1)]
