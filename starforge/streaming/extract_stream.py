@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from starforge.plans import silver
-from starforge.schemas import BRONZE_TABLES
+from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, ddl
 from starforge.sources import extracts
 
 EXTRACT_LINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string"
@@ -145,8 +145,6 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, table_name string, line s
 
 def bronze_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows loaded and lines rejected per bronze table, over everything the stream has written."""
-    from starforge.schemas import BRONZE_COLUMNS, ddl
-
     rejected = read_batches(spark, _join(out_dir, "quarantine"), QUARANTINE_SCHEMA).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_rejected")
     )

@@ -1,8 +1,8 @@
 """Streams stopped halfway and restarted end exactly as the batch jobs do.
 
 The test delivers the extract lines of the smallest tables into a landing
-folder in two rounds (files ordered by arrival), runs each stream to the end
-of the first round, stops it, delivers the rest and restarts it from its
+folder in two parts (files ordered by arrival), runs each stream to the end
+of the first part, stops it, delivers the rest and restarts it from its
 checkpoint.
 """
 
@@ -21,7 +21,7 @@ from starforge.sources.tables import read_table
 from starforge.streaming import extract_stream as S
 
 
-def _deliver_in_two_rounds(spark, landing):
+def _deliver_in_two_parts(spark, landing):
     lines = read_table(spark, data_dir("sf0.001"), "extract_lines")
     files = lines.groupBy("file_name").agg(F.min("received_at").alias("arrived"))
     numbered = files.withColumn("delivery", F.row_number().over(Window.orderBy("arrived", "file_name")))
@@ -37,7 +37,7 @@ def _deliver_in_two_rounds(spark, landing):
 
 def _run_twice(spark, scratch_dir, start):
     landing, out, cp = (os.path.join(scratch_dir, p) for p in ("landing", "out", "cp"))
-    lines, deliver = _deliver_in_two_rounds(spark, landing)
+    lines, deliver = _deliver_in_two_parts(spark, landing)
     deliver(True)
     stream = S.read_extract_files(spark, landing, files_per_trigger=3, extra_columns="delivery int")
     start(stream, out, cp).awaitTermination()
