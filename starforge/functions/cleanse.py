@@ -244,3 +244,12 @@ def untrimmed(c: Column | str) -> Column:
 def decimal_length(c: Column | str) -> Column:
     """Length of an integer written as decimal text; a '-' counts."""
     return F.length(_col(c).cast("string"))
+
+
+def stamp_load_time(df: DataFrame, at: _dt.datetime | None = None, column: str = "dwh_create_date") -> DataFrame:
+    """Add the load time to every row: ``at`` if given, else the session's local time now.
+
+    One literal per call, so all rows of a load share one stamp.
+    """
+    stamp = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    return df.withColumn(column, stamp)

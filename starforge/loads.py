@@ -17,6 +17,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.cleanse import stamp_load_time
 from starforge.plans import gold, silver
 from starforge.session import materialize
 from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, GOLD_COLUMNS, LOAD_STAMP_COLUMN, SILVER_COLUMNS
@@ -118,7 +119,7 @@ def load_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as_of=sil
         start = time.monotonic()
         columns = SILVER_COLUMNS[table] + [(LOAD_STAMP_COLUMN, "timestamp_ntz")]
         try:
-            df = plan(bronze).withColumn(LOAD_STAMP_COLUMN, F.lit(stamp).cast("timestamp_ntz"))
+            df = stamp_load_time(plan(bronze), stamp, LOAD_STAMP_COLUMN)
             n = warehouse.full_refresh(df, "silver", table, columns)
         except Exception as exc:
             rows.append((table, "failed", 0, time.monotonic() - start))
@@ -144,8 +145,27 @@ def build_gold(warehouse: Warehouse) -> list[tuple]:
     return counts
 
 
+FLAGSHIP_VIEW = "sales_by_country_category"
+
+
+def flagship_view_sql(warehouse: Warehouse) -> str:
+    """SQL of the flagship report over the published gold tables."""
+    g = warehouse.namespace("gold")
+    return (
+        "SELECT c.country, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, count(1) AS line_count "
+        f"FROM {g}.fact_sales f "
+        f"LEFT JOIN {g}.dim_customers c ON c.customer_key = f.customer_key "
+        f"LEFT JOIN {g}.dim_products p ON p.product_key = f.product_key "
+        "GROUP BY c.country, p.category"
+    )
+
+
 def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
-    """Extract lines to bronze, silver and gold; returns ``layer, table_name, row_count`` (15 rows)."""
+    """Extract lines to bronze, silver and gold; returns ``layer, table_name, row_count`` (15 rows).
+
+    Also publishes the flagship report as a view in the gold namespace; it
+    reads the gold tables, so it reflects every later refresh.
+    """
     if not warehouse.layers_exist():
         warehouse.create_layers()
     bronze_report = load_bronze(warehouse, lines).collect()
@@ -154,6 +174,7 @@ def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAU
     rows = [("bronze", r["table_name"], r["rows_loaded"]) for r in bronze_report]
     rows += [("silver", r["table_name"], r["rows_written"]) for r in silver_report]
     rows += build_gold(warehouse)
+    warehouse.publish_view("gold", FLAGSHIP_VIEW, flagship_view_sql(warehouse))
     return warehouse.spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 

@@ -68,7 +68,7 @@ def _real_day(y: Column, m: Column, d: Column) -> Column:
     return F.coalesce(month_ok & (d <= _days_in_month(safe_y, safe_m)), F.lit(False))
 
 
-def _field_ok(raw: Column, dtype: str) -> Column:
+def field_ok(raw: Column, dtype: str) -> Column:
     """Whether one raw field parses as ``dtype``; an empty field always parses.
 
     Built only from pattern tests and small integer arithmetic, so checking
@@ -99,8 +99,8 @@ def _field_ok(raw: Column, dtype: str) -> Column:
     raise ValueError(f"unsupported extract column type: {dtype}")
 
 
-def _field_value(raw: Column, dtype: str) -> Column:
-    """Typed value of one raw field that :func:`_field_ok` accepted (NULL when empty).
+def field_value(raw: Column, dtype: str) -> Column:
+    """Typed value of one raw field that :func:`field_ok` accepted (NULL when empty).
 
     Never raises: anything that would not parse gives NULL.
     """
@@ -161,9 +161,9 @@ def parse_extract(lines: DataFrame, table: str, keep_source: bool = True, keep_r
     ok = F.size(F.col("_f")) == spec.field_count
     for i, (name, dtype) in enumerate(spec.columns):
         raw = F.try_element_at(F.col("_f"), F.lit(i + 1))
-        typed.append(_field_value(raw, dtype).cast(dtype).alias(name))
+        typed.append(field_value(raw, dtype).cast(dtype).alias(name))
         if dtype != "string":
-            ok = ok & _field_ok(raw, dtype)
+            ok = ok & field_ok(raw, dtype)
     # Each line yields its typed row only when it parses.  The row is built
     # in one projection and emitted through ``inline``, so the split fields
     # are computed once per line (a filter on the same test would repeat the
@@ -207,7 +207,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "table_name",
         is_data_line(F.col("line_no"), F.col("_text")).alias("is_data"),
         F.size("_f").alias("_n"),
-        *[_field_ok(F.try_element_at(F.col("_f"), F.lit(i + 1)), d).alias(f"_ok{i}_{d}") for i, d in positions],
+        *[field_ok(F.try_element_at(F.col("_f"), F.lit(i + 1)), d).alias(f"_ok{i}_{d}") for i, d in positions],
     )
     reason = None
     for spec in EXTRACT_FOLDERS:
