@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.schemas import EXTRACT_BY_TABLE, EXTRACT_FOLDERS, ExtractFolder
+from starforge.schemas import EXTRACT_BY_TABLE, EXTRACT_FOLDERS
 
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
