@@ -9,8 +9,10 @@ everything else stays lazy until the caller acts on the result.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import match_key
 from starforge.operators.history import version_at
@@ -454,24 +456,27 @@ def check_findings(spark: SparkSession, root: str, as_of=AS_OF) -> dict[str, Dat
     }
 
 
+FINDINGS_TABLE = "check_findings"
+
+
 def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run every warehouse check, keep its findings for review, and report how many rows each found.
 
-    Findings are written as tables of the ``checks`` area of the session's
-    warehouse (one full-refresh table per check); rows are counted during
-    the write, so each check runs once.
+    All findings go to one table of the session's warehouse (``checks``
+    area, ``check_findings``: the check name and each finding row as JSON),
+    written by a single job; the rows of every check are counted by one
+    observation during that write, so each check runs once.  Review one
+    check with ``where(check_name = ...)``.
     """
     warehouse = Warehouse(spark, default_root(spark))
     findings = check_findings(spark, root)
-    counts = [(name, warehouse.full_refresh(findings[name], "checks", name)) for name in SUITE_CHECKS]
-    return spark.createDataFrame(counts, "check_name string, finding_rows bigint")
-
-
-def yearly_category_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Sales per order year and category with the previous year's sales."""
-    return reports.yearly_category_sales(*_star(spark, root))
-
-
-def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Shipped and late fact lines per order month."""
-    return reports.late_shipments_by_month(*_star(spark, root))
+    long_form = None
+    for name in SUITE_CHECKS:
+        df = findings[name]
+        part = df.select(F.lit(name).alias("check_name"), F.to_json(F.struct(*df.columns)).alias("finding"))
+        long_form = part if long_form is None else long_form.unionByName(part)
+    obs = Observation(f"check_suite_{uuid.uuid4().hex}")
+    counted = long_form.observe(obs, *[F.count_if(F.col("check_name") == F.lit(n)).alias(n) for n in SUITE_CHECKS])
+    warehouse.full_refresh(counted, "checks", FINDINGS_TABLE)
+    counts = obs.get
+    return spark.createDataFrame([(n, int(counts[n])) for n in SUITE_CHECKS], "check_name string, finding_rows bigint")
