@@ -181,10 +181,17 @@ def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAU
 # ------------------------------------------------------------------ jobs
 
 
+def attach_warehouse(warehouse: Warehouse) -> Warehouse:
+    """Rebuild the catalog of a stored warehouse in this session, flagship view included."""
+    warehouse.attach()
+    gold_tables = ("fact_sales", "dim_customers", "dim_products")
+    if all(warehouse.spark.catalog.tableExists(warehouse.qualified("gold", t)) for t in gold_tables):
+        warehouse.publish_view("gold", FLAGSHIP_VIEW, flagship_view_sql(warehouse))
+    return warehouse
+
+
 def _warehouse(spark: SparkSession) -> Warehouse:
-    wh = Warehouse(spark, default_root(spark))
-    wh.attach()
-    return wh
+    return attach_warehouse(Warehouse(spark, default_root(spark)))
 
 
 def load_bronze_job(spark: SparkSession, root: str) -> DataFrame:
