@@ -490,3 +490,8 @@ def yearly_category_sales(spark: SparkSession, root: str) -> DataFrame:
 def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Shipped and late fact lines per order month."""
     return reports.late_shipments_by_month(*_star(spark, root))
+
+
+def product_category_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Product numbers whose versions carry more than one category id."""
+    return reports.product_category_changes(silver_products(spark, root))

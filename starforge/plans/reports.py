@@ -194,3 +194,17 @@ def late_shipments_by_month(sales: DataFrame, products: Dimension, customers: Di
         .agg(F.count_if(shipped).alias("shipped_lines"), F.count_if(late).alias("late_lines"))
         .withColumn("late_share", F.when(F.col("shipped_lines") > 0, F.col("late_lines") / F.col("shipped_lines")))
     )
+
+
+def product_category_changes(products: DataFrame) -> DataFrame:
+    """Product numbers whose versions carry more than one category id, one row per (number, category).
+
+    Such products changed category prefix between versions, so they have two
+    raw keys and can have two open versions.  Each row gives the product
+    number, the category id, how many versions carry it and its first start.
+    """
+    per_category = products.where(F.col("prd_key").isNotNull()).groupBy("prd_key", "cat_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.min("prd_start_dt").alias("first_start")
+    )
+    changed = per_category.groupBy("prd_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return per_category.join(changed.select("prd_key"), "prd_key", "left_semi")
