@@ -495,3 +495,8 @@ def late_shipments_by_month(spark: SparkSession, root: str) -> DataFrame:
 def product_category_changes(spark: SparkSession, root: str) -> DataFrame:
     """Product numbers whose versions carry more than one category id."""
     return reports.product_category_changes(silver_products(spark, root))
+
+
+def customer_age_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, fact lines and sales per age band at the run date."""
+    return reports.customer_age_bands(*_star(spark, root), AS_OF)

@@ -208,3 +208,40 @@ def product_category_changes(products: DataFrame) -> DataFrame:
     )
     changed = per_category.groupBy("prd_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return per_category.join(changed.select("prd_key"), "prd_key", "left_semi")
+
+
+# Age bands of the customer report: (label, lowest age, highest age), ages in whole years.
+AGE_BANDS = [("under 25", 0, 24), ("25-34", 25, 34), ("35-44", 35, 44), ("45-54", 45, 54), ("55-64", 55, 64), ("65+", 65, None)]
+
+
+def _age_band(birthdate, as_of):
+    as_of_lit = F.lit(as_of)
+    before_birthday = (F.month(as_of_lit) < F.month(birthdate)) | (
+        (F.month(as_of_lit) == F.month(birthdate)) & (F.dayofmonth(as_of_lit) < F.dayofmonth(birthdate))
+    )
+    age = F.year(as_of_lit) - F.year(birthdate) - F.when(before_birthday, 1).otherwise(0)
+    out = F.when(birthdate.isNull(), F.lit("unknown"))
+    for label, lo, hi in AGE_BANDS:
+        cond = (age >= lo) if hi is None else ((age >= lo) & (age <= hi))
+        out = out.when(cond, F.lit(label))
+    return out.otherwise(F.lit("unknown"))
+
+
+def customer_age_bands(sales: DataFrame, products: Dimension, customers: Dimension, as_of) -> DataFrame:
+    """Customers, fact lines and sales per age band at ``as_of`` (unknown birth dates in their own band).
+
+    Customers are counted from the dimension (distinct ids); lines and sales
+    from the fact lines that reach a customer.  Both sides are reduced to one
+    row per band before they meet.
+    """
+    dim = customers.df.withColumn("age_band", _age_band(F.col("birthdate"), as_of))
+    people = dim.groupBy("age_band").agg(F.countDistinct("customer_id").alias("customers"))
+    lines = sales_with_dimensions(sales, products, customers, [], ["customer_key", "birthdate"])
+    bought = (
+        lines.where(F.col("customer_key").isNotNull())
+        .groupBy(_age_band(F.col("birthdate"), as_of).alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("fact_lines"), F.sum("sls_sales").cast("long").alias("total_sales"))
+    )
+    return people.join(bought, "age_band", "left").select(
+        "age_band", "customers", F.coalesce("fact_lines", F.lit(0)).cast("long").alias("fact_lines"), "total_sales"
+    )
