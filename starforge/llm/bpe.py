@@ -29,7 +29,7 @@ from starforge.llm.texts import map_texts
 SPACES = regex.compile(r"\s+")
 END = "</w>"
 NEVER = 1 << 60
-KEEP_CHUNKS = 800_000
+KEEP_CHUNKS = 500_000
 KEEP_ARCS = 4_000_000
 
 

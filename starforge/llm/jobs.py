@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, language, nearest, quality, secrets, sharding, simhash
+from starforge.llm import bpe, language, nearest, quality, secret_scan, sharding, simhash, substrings, suffixes
 from starforge.session import materialize
 from starforge.sources.tables import read_table
 
@@ -29,13 +29,13 @@ def _fold(of: int) -> Column:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of each document: counts by kind, a digest of the pattern spans, and all spans."""
-    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
     return found.select(
-        "doc_id", *map(count, secrets.BASE_KINDS),
-        F.sha2(secrets.spans_text(base).cast("binary"), 256).alias("base_sha256"),
-        secrets.spans_text(F.col("spans")).alias("spans"),
+        "doc_id", *map(count, secret_scan.BASE_KINDS),
+        F.sha2(secret_scan.spans_text(base).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"),
     )
 
 
@@ -87,3 +87,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, root, "embeddings")
     return nearest.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document's bytes when repeated strings of 100 bytes go."""
+    found = suffixes.remove_repeated_bytes(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document's words when repeated windows of 50 words go."""
+    found = substrings.remove_repeated_words(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
