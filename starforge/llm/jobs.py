@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, language, nearest, quality, secret_scan, sharding, simhash, substrings, suffixes
+from starforge.llm import bpe, decontaminate, language, nearest, quality, secret_scan, sharding, simhash, substrings, suffixes
 from starforge.session import materialize
 from starforge.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each document's words when repeated windows of 50 words go."""
     found = substrings.remove_repeated_words(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item that a document leaks, with how much of it."""
+    return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
-from starforge.llm.texts import map_texts
+from starforge.llm.texts import map_texts, without_ids
 from starforge.session import materialize
 
 SHINGLE_WORDS = 4
@@ -166,4 +166,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with the smallest ``doc_id`` of each near-duplicate component; its columns stay."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, found.where("doc_id <> component_id"))

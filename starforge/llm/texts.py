@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from starforge.session import materialize
+
 FLUSH_ROWS = 2_000
 
 _SHIPPED: set[str] = set()
@@ -57,3 +59,12 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return rows.mapInArrow(run, schema)
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``dropped``.
+
+    The ids are written first, so Spark knows their size: few are sent to every task, and only
+    many make it shuffle the texts.
+    """
+    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
