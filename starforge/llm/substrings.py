@@ -16,7 +16,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starforge.llm.repeats import COMPARE, REPEATED, covered, repeated_paths, with_paths
 from starforge.session import materialize
@@ -71,8 +70,9 @@ def remove_repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS, gra
     paths = materialize(repeated_paths(docs, word_hashes, _same, window_words, gram_words, False), "paths")
     branching = with_paths(docs, paths.where(F.col("todo") == COMPARE), "inner")
     edges = branching.mapInArrow(partial(_edges, window_words), "a long, b long, doc long, start int")
-    first = F.min("doc").over(Window.partitionBy("a", "b"))
-    turned = edges.withColumn("first", first).where("doc > first").select("doc", "start", F.lit(1).alias("count"), F.lit(0).cast("long").alias("name"))
+    edges = materialize(edges, "edges")
+    first = edges.groupBy("a", "b").agg(F.min("doc").alias("first"))
+    turned = edges.join(first, ["a", "b"]).where("doc > first").select("doc", "start", F.lit(1).alias("count"), F.lit(0).cast("long").alias("name"))
     repeated = paths.where(F.col("todo") == REPEATED).select("doc", "start", "count", "name")
     spans = with_paths(docs, repeated.unionAll(turned), "left")
     return spans.mapInArrow(partial(_kept, window_words), "doc_id long, n_words long, n_removed long, kept string")
