@@ -35,7 +35,7 @@ ANSWER_WORDS = 8
 LEAST_ANSWER = 0.5
 #: Benchmark items that are searched for together.
 ITEMS = 2_000
-KEEP_WORDS = 600_000
+KEEP_WORDS = 250_000
 MARKS = string.punctuation + "«»“”„‘’…–—"
 
 
