@@ -1,8 +1,8 @@
 """Repeated byte strings, through a distributed merge sort of suffixes that knows common prefixes.
 
 Suffixes that can share 100 bytes with an earlier place are sorted where their documents are, in
-runs.  A run is front-coded: each suffix is stored as the length that it shares with the one before
-and the rest.  Runs travel to the task that merges them with a loser tree.  The tree keeps, for
+runs.  A run is front-coded: of each suffix it holds the length shared with the one before, and where
+the rest stands in the run's text, which overlapping suffixes have in common.  Runs travel to the task that merges them with a loser tree.  The tree keeps, for
 each run, how much its next suffix shares with the last one put out, and compares only beyond that.
 Neighbours in the merged order that share the whole length are repeats; the earliest place stays.
 """
@@ -27,7 +27,7 @@ GRAM = 40
 RUN = 200_000
 MERGE = 100_000
 BYTE_HASHES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-RUNS = "merge int, shared binary, rests binary, docs binary, starts binary"
+RUNS = "merge int, text binary, spots binary, shared binary, spans binary"
 
 
 def text_bytes(text: str) -> np.ndarray:
@@ -39,121 +39,135 @@ def _hashed(units: np.ndarray) -> np.ndarray:
     return BYTE_HASHES[units]
 
 
-def front_code(suffixes: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted suffixes (rows of bytes) as the length that each shares with the last, and the rests."""
-    width = suffixes.shape[1]
+def shared_lengths(suffixes: np.ndarray) -> np.ndarray:
+    """How many bytes each of the sorted suffixes (rows of bytes) shares with the one before."""
     same = suffixes[1:] == suffixes[:-1]
-    shared = np.concatenate([[0], np.where(same.all(axis=1), width, same.argmin(axis=1))])
-    return shared.astype(np.uint16).tobytes(), suffixes[np.arange(width) >= shared[:, None]].tobytes()
+    shared = np.where(same.all(axis=1), suffixes.shape[1], same.argmin(axis=1))
+    return np.concatenate([[0], shared]).astype(np.uint16)
+
+
+def _sorted_runs(length: int, spans: list[tuple[int, int, int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    """One sorted, front-coded run for each merge that ``spans`` (merge, doc, start, count, text) belong to."""
+    spans.sort(key=lambda s: s[:3])
+    merge, doc, start, count = (np.array(x, np.int64) for x in list(zip(*spans, strict=True))[:4])
+    text = np.frombuffer(b"".join([s[4] for s in spans]), np.uint8)
+    offset = np.concatenate([[0], np.cumsum(count + length - 1)[:-1]])
+    span = np.repeat(np.arange(len(spans)), count)
+    within = np.arange(len(span)) - np.repeat(np.cumsum(count) - count, count)
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[offset[span] + within]
+    order = np.argsort(suffixes.reshape(-1).view(f"S{length}"), kind="stable")
+    order = order[np.argsort(merge[span[order]], kind="stable")]
+    for part in np.split(order, np.flatnonzero(np.diff(merge[span[order]])) + 1):
+        first, last = span[part].min(), span[part].max()
+        begin, end = offset[first], offset[last] + count[last] + length - 1
+        own = slice(first, last + 1)
+        columns = [
+            text[begin:end], (offset[span[part]] + within[part] - begin).astype(np.int32), shared_lengths(suffixes[part]),
+            np.stack([offset[own] - begin, doc[own], start[own]]),
+        ]
+        arrays = [pa.array([merge[first]], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)]
+        yield pa.RecordBatch.from_arrays(arrays, RUNS.replace(",", "").split()[::2])
 
 
 def _runs(length: int, merges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted, front-coded runs of the suffixes in the documents' spans, one for each merge."""
-
-    def flush(found: list[tuple]) -> Iterator[pa.RecordBatch]:
-        merge, doc, start, suffix = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((suffix.reshape(-1).view(f"S{length}"), merge))
-        merge, doc, start, suffix = merge[order], doc[order], start[order], suffix[order]
-        for part in np.split(np.arange(len(merge)), np.flatnonzero(np.diff(merge)) + 1):
-            row = [int(merge[part[0]]), *front_code(suffix[part]), doc[part].tobytes(), start[part].tobytes()]
-            types = [pa.int32()] + [pa.binary()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], RUNS.replace(",", "").split()[::2])
-
+    """Sorted runs of the suffixes that start in the documents' spans."""
     found, size = [], 0
     for batch in batches:
         for row in batch.to_pylist():
-            content = text_bytes(row["text"])
-            if len(content) < length:
-                continue
-            views = np.lib.stride_tricks.sliding_window_view(content, length)
+            content = row["text"].encode("utf-8", "replace")
             for span in row["spans"]:
-                at = np.arange(span["start"], min(span["start"] + span["count"], len(views)))
-                found.append((np.full(len(at), span["name"] % merges), np.full(len(at), row["doc"]), at, views[at]))
-                size += len(at)
-                if size >= RUN:
-                    yield from flush(found)
-                    found, size = [], 0
-    if size:
-        yield from flush(found)
+                start, count = span["start"], min(span["count"], len(content) - length + 1 - span["start"])
+                if count > 0:
+                    found.append((span["name"] % merges, row["doc"], start, count, content[start : start + count + length - 1]))
+                    size += count
+            if size >= RUN:
+                yield from _sorted_runs(length, found)
+                found, size = [], 0
+    if found:
+        yield from _sorted_runs(length, found)
 
 
 class Run:
-    """The suffixes of one front-coded run, in order; ``shared`` is relative to the last one put out."""
-
-    def __init__(self, shared: bytes, rests: bytes, docs: bytes, starts: bytes, length: int) -> None:
-        self.lengths, self.rests, self.width = np.frombuffer(shared, np.uint16).tolist(), rests, length
-        self.places = list(zip(np.frombuffer(docs, np.int64).tolist(), np.frombuffer(starts, np.int64).tolist(), strict=True))
-        self.at, self.used, self.suffix, self.shared = -1, 0, b"", 0
+    """The different suffixes of one run, in order; ``shared`` is relative to the last one put out."""
+
+    def __init__(self, text: bytes, spots: bytes, shared: bytes, spans: bytes, length: int) -> None:
+        lengths, spots = np.frombuffer(shared, np.uint16), np.frombuffer(spots, np.int32)
+        self.offsets, self.docs, self.starts = np.frombuffer(spans, np.int64).reshape(3, -1)
+        new = lengths < length
+        #: Places whose suffix an earlier place in this run has too.
+        self.repeats = self.places(spots[~new])
+        self.lengths, self.spots = lengths[new].tolist(), spots[new].tolist()
+        self.text, self.width, self.at = text, length, -1
         self.next()
 
+    def places(self, spots: np.ndarray) -> list[tuple[int, int]]:
+        """Document and start of the suffixes at some spots of the run's text."""
+        span = np.searchsorted(self.offsets, spots, "right") - 1
+        return list(zip(self.docs[span].tolist(), (self.starts[span] + spots - self.offsets[span]).tolist(), strict=True))
+
     def next(self) -> None:
         """Go to the next suffix; after the last, ``shared`` is -1, which loses to every other run."""
         self.at += 1
         if self.at == len(self.lengths):
             self.shared = -1
-            return
-        self.shared = self.lengths[self.at]
-        end = self.used + self.width - self.shared
-        self.suffix = self.suffix[: self.shared] + self.rests[self.used : end]
-        self.used = end
+        else:
+            self.shared, spot = self.lengths[self.at], self.spots[self.at]
+            self.suffix = self.text[spot : spot + self.width]
 
 
-def _wins(run: Run, other: Run) -> bool:
-    """Whether ``run`` comes first; the loser's ``shared`` becomes relative to the winner.
+def _play(losers: list[Run | None], node: int, run: Run) -> Run | None:
+    """Let ``run`` play from a node up to the root; the winner, or None if a place was still free.
 
-    The run that shares more with the last suffix put out is the smaller one.  Only if both share
-    the same length are bytes compared, from there on.
+    Of two runs, the one that shares more with the last suffix put out comes first.  Only if both
+    share the same length are bytes compared, from there on.  What the loser shares becomes relative
+    to the winner.
     """
-    if run.shared != other.shared:
-        return run.shared > other.shared
-    if run.shared < 0:
-        return True
-    a, b = run.suffix[run.shared :], other.suffix[run.shared :]
-    differ = (int.from_bytes(a) ^ int.from_bytes(b)).bit_length()
-    shared = run.width - (differ + 7) // 8
-    if a <= b:
-        other.shared = shared
-        return True
-    run.shared = shared
-    return False
-
-
-def merge_runs(runs: list[Run]) -> Iterator[tuple[bool, tuple[int, int]]]:
-    """The places of all suffixes in sorted order, each with whether it equals the one before."""
+    while node:
+        other = losers[node]
+        if other is None:
+            losers[node] = run
+            return None
+        known = run.shared
+        if known < other.shared:
+            run, losers[node] = other, run
+        elif known == other.shared >= 0:
+            a, b = run.suffix[known:], other.suffix[known:]
+            shared = run.width - ((int.from_bytes(a) ^ int.from_bytes(b)).bit_length() + 7) // 8
+            if a <= b:
+                other.shared = shared
+            else:
+                run.shared = shared
+                run, losers[node] = other, run
+        node //= 2
+    return run
+
+
+def merge_runs(runs: list[Run]) -> Iterator[tuple[bool, Run, int]]:
+    """All suffixes in sorted order: whether each equals the one before, its run and its spot there."""
     count = len(runs)
     losers: list[Run | None] = [None] * count
-
-    def play(leaf: int, run: Run) -> Run | None:
-        node = (leaf + count) // 2
-        while node:
-            if losers[node] is None:
-                losers[node] = run
-                return None
-            if not _wins(run, losers[node]):
-                run, losers[node] = losers[node], run
-            node //= 2
-        return run
-
-    leaf_of = {id(run): leaf for leaf, run in enumerate(runs)}
     best = None
     for leaf, run in enumerate(runs):
-        best = play(leaf, run) or best
+        run.node = (leaf + count) // 2
+        best = _play(losers, run.node, run) or best
     while best.shared >= 0:
-        yield best.shared == best.width, best.places[best.at]
+        yield best.shared == best.width, best, best.spots[best.at]
         best.next()
-        best = play(leaf_of[id(best)], best)
+        best = _play(losers, best.node, best)
 
 
 def _merge(length: int, frame: pd.DataFrame) -> pd.DataFrame:
     """Every place of a merge whose suffix also starts at an earlier place."""
-    runs = [Run(*row, length) for row in frame[["shared", "rests", "docs", "starts"]].itertuples(index=False)]
-    repeats, first = [], None
-    for same, place in merge_runs(runs):
+    runs = [Run(*row, length) for row in frame.drop(columns="merge").itertuples(index=False)]
+    repeats, first, before = [place for run in runs for place in run.repeats], None, None
+    for same, run, spot in merge_runs(runs):
         if same:
+            first = first or before[0].places(np.array([before[1]]))[0]
+            place = run.places(np.array([spot]))[0]
             repeats.append(max(first, place))
             first = min(first, place)
         else:
-            first = place
+            first, before = None, (run, spot)
     return pd.DataFrame(repeats, columns=["doc", "start"])
 
 
