@@ -29,7 +29,7 @@ SMOOTHING = 0.5
 PART = 60
 #: Labelled documents of each language that the model is fitted on, about.
 TRAIN_DOCS = 500
-KEEP_WORDS = 250_000
+KEEP_WORDS = 450_000
 
 
 def read_pieces(model_file: str) -> list[str]:
