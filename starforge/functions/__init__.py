@@ -1,67 +1 @@
-"""Column-level rules used by the warehouse: cleansing, decoding, repairs and parsing."""
-
-from starforge.functions.cleanse import (
-    COUNTRY_SYNONYMS,
-    GENDER_CODES,
-    GENDER_SYNONYMS,
-    MARITAL_STATUS_CODES,
-    NOT_AVAILABLE,
-    PRODUCT_LINE_CODES,
-    category_id_of,
-    code_of,
-    conform_columns,
-    current_rows,
-    decimal_length,
-    decode_codes,
-    decode_rules,
-    derived_price,
-    drop_null_keys,
-    fill_missing,
-    int_to_date,
-    match_key,
-    normalize_open_domain,
-    normalize_synonyms,
-    null_future_dates,
-    prefer_source,
-    product_number_of,
-    repaired_amount,
-    split_composite_key,
-    strip_prefix,
-    strip_separator,
-    timestamp_to_date,
-    trim_text,
-    untrimmed,
-)
-
-__all__ = [
-    "COUNTRY_SYNONYMS",
-    "GENDER_CODES",
-    "GENDER_SYNONYMS",
-    "MARITAL_STATUS_CODES",
-    "NOT_AVAILABLE",
-    "PRODUCT_LINE_CODES",
-    "category_id_of",
-    "code_of",
-    "conform_columns",
-    "current_rows",
-    "decimal_length",
-    "decode_codes",
-    "decode_rules",
-    "derived_price",
-    "drop_null_keys",
-    "fill_missing",
-    "int_to_date",
-    "match_key",
-    "normalize_open_domain",
-    "normalize_synonyms",
-    "null_future_dates",
-    "prefer_source",
-    "product_number_of",
-    "repaired_amount",
-    "split_composite_key",
-    "strip_prefix",
-    "strip_separator",
-    "timestamp_to_date",
-    "trim_text",
-    "untrimmed",
-]
+"""Column-level cleansing rules; see :mod:`starforge.functions.cleanse`."""

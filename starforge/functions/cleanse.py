@@ -197,12 +197,13 @@ def repaired_amount(amount: Column | str, qty: Column | str, price: Column | str
     If the amount is NULL, not positive, or differs from ``qty * |price|`` it
     becomes that product (NULL if either is NULL).  A comparison with NULL is
     unknown, so a positive amount with a NULL quantity or price stays.
-    Arithmetic runs in 64 bits and is cast back to ``int``.
+    Arithmetic runs in 64 bits and is cast back to ``int``; an amount beyond
+    that range stops the load instead of dropping out of every total.
     """
     a, q, p = _long(amount), _long(qty), _long(price)
     expected = q * F.abs(p)
     fix = a.isNull() | (a <= 0) | (a != expected)
-    return F.when(fix, expected).otherwise(a).try_cast("int")
+    return F.when(fix, expected).otherwise(a).cast("int")
 
 
 def derived_price(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
@@ -214,7 +215,7 @@ def derived_price(amount: Column | str, qty: Column | str, price: Column | str)
     """
     a, q, p = _long(amount), _long(qty), _long(price)
     derived = F.call_function("div", a, F.nullif(q, F.lit(0)))
-    return F.when(p.isNull() | (p <= 0), derived).otherwise(p).try_cast("int")
+    return F.when(p.isNull() | (p <= 0), derived).otherwise(p).cast("int")
 
 
 def prefer_source(primary: Column | str, fallback: Column | str, unknown: str = NOT_AVAILABLE) -> Column:

@@ -15,21 +15,23 @@ it has not seen, recorded in a processed-files log:
 
 The run id is derived from the set of new file names, so a run that stops
 before step 4 is redone by the next run into the same partitions: nothing is
-lost or counted twice.
+lost or counted twice.  If more files have arrived by then, the set and so the
+run id differ; readers count only runs whose files are in the log, so what the
+stopped run left behind is not read.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starforge.loads import stage_lines
 from starforge.plans import gold, silver
 from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, GOLD_COLUMNS, ddl
 from starforge.sources import extracts
+from starforge.sources.tables import read_if_present, read_or_empty
 
 SALES = "crm_sales_details"
 REPORT_SCHEMA = "table_name string, new_files bigint, new_rows bigint, action string"
@@ -56,15 +58,17 @@ class IncrementalWarehouse:
 
     spark: SparkSession
     root: str
+    #: The run in progress, whose rows count although its files are not logged yet.
+    run_id: str | None = None
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(f"{schema}, run_id string").parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], f"{schema}, run_id string")
+        counted = self.processed_files().select("run_id")
+        if self.run_id is not None:
+            counted = counted.unionAll(self.spark.createDataFrame([(self.run_id,)], "run_id string"))
+        return read_or_empty(self.spark, path, f"{schema}, run_id string").join(counted.distinct(), "run_id", "left_semi")
 
     def processed_files(self) -> DataFrame:
-        return self._read(_join(self.root, "_files"), "file_name string")
+        return read_or_empty(self.spark, _join(self.root, "_files"), _FILES_SCHEMA)
 
     def bronze(self, table: str) -> DataFrame:
         return self._read(_join(self.root, "bronze", table), ddl(BRONZE_COLUMNS[table])).drop("run_id")
@@ -75,11 +79,8 @@ class IncrementalWarehouse:
         return self._read(_join(self.root, "silver", SALES), schema)
 
     def dimension(self, name: str) -> gold.Dimension | None:
-        try:
-            df = self.spark.read.schema(ddl(GOLD_COLUMNS[name])).parquet(_join(self.root, "gold", name))
-        except AnalysisException:
-            return None
-        return gold.Dimension(df, df.count())
+        df = read_if_present(self.spark, _join(self.root, "gold", name), ddl(GOLD_COLUMNS[name]))
+        return None if df is None else gold.Dimension(df, df.count())
 
     def fact(self) -> DataFrame:
         """The maintained sales fact (gold columns)."""
@@ -106,6 +107,11 @@ def _rebuild_dimensions(wh: IncrementalWarehouse, as_of) -> tuple[gold.Dimension
     return wh.dimension("dim_products"), wh.dimension("dim_customers")
 
 
+def _log_files(wh: IncrementalWarehouse, files: DataFrame) -> None:
+    """Make the run in progress count from now on."""
+    files.select("file_name", F.lit(wh.run_id).alias("run_id")).write.mode("append").parquet(_join(wh.root, "_files"))
+
+
 def _keyed(sales: DataFrame, products: gold.Dimension, customers: gold.Dimension) -> DataFrame:
     joined = gold.sales_with_dimensions(sales, products, customers)
     return joined.select(*gold.fact_columns(joined), "run_id")
@@ -120,6 +126,7 @@ def incremental_refresh(wh: IncrementalWarehouse, lines: DataFrame, as_of=silver
     run_id = _run_id(new_files.select("file_name"))
     if run_id is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
+    wh = replace(wh, run_id=run_id)
     staged = stage_lines(new_lines)
     arrived = {
         r["table_name"]: (r["files"], r["rows"])
@@ -153,7 +160,7 @@ def incremental_refresh(wh: IncrementalWarehouse, lines: DataFrame, as_of=silver
         _write_run(fact.drop("run_id"), fact_path, run_id)
         action = "appended"
 
-    new_files.select("file_name", F.lit(run_id).alias("run_id")).write.mode("append").parquet(_join(wh.root, "_files"))
+    _log_files(wh, new_files)
     rows = [
         (t, int(files), int(n), action if t == SALES or dims_changed else "appended")
         for t, (files, n) in sorted(arrived.items(), key=lambda kv: str(kv[0]))

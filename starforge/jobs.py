@@ -473,7 +473,7 @@ def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
     long_form = None
     for name in SUITE_CHECKS:
         df = findings[name]
-        part = df.select(F.lit(name).alias("check_name"), F.to_json(F.struct(*df.columns)).alias("finding"))
+        part = df.select(F.lit(name).alias("check_name"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("finding"))
         long_form = part if long_form is None else long_form.unionByName(part)
     obs = Observation(f"check_suite_{uuid.uuid4().hex}")
     counted = long_form.observe(obs, *[F.count_if(F.col("check_name") == F.lit(n)).alias(n) for n in SUITE_CHECKS])

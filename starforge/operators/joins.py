@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that a join broadcasts when its row count is known.
-# Above it the join shuffles both sides on the key and AQE splits skewed
-# partitions of the large side.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the exact row count is known and small.
-
-    With an unknown count the planner decides from its own size estimate,
-    and AQE re-plans from the shuffle statistics it observes.
-    """
-    if rows is not None and rows <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def left_lookup(
     df: DataFrame,
@@ -30,25 +14,22 @@ def left_lookup(
     left_key: Column,
     right_key: Column,
     columns: Sequence[Column | str],
-    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Left outer join adding ``columns`` of ``lookup``; misses give NULLs.
 
     Repeated lookup keys multiply rows, as an SQL left join does.  The key
     expressions are computed once into hidden columns so both sides hash on
-    plain columns.
+    plain columns.  Spark broadcasts the lookup if its size allows.
     """
     right_cols = [c if isinstance(c, Column) else F.col(c) for c in columns]
     right = lookup.select(right_key.alias("_rk"), *right_cols)
-    right = broadcast_if_small(right, lookup_rows)
     left = df.withColumn("_lk", left_key)
     return left.join(right, left["_lk"] == right["_rk"], "left").drop("_lk", "_rk")
 
 
-def find_orphans(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, dim_rows: int | None = None) -> DataFrame:
+def find_orphans(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Facts with no dimension row, NULL keys included (a NULL key never matches)."""
     keys = dim.select(F.col(dim_key).alias("_dk")).distinct()
-    keys = broadcast_if_small(keys, dim_rows)
     return fact.join(keys, fact[fact_key] == keys["_dk"], "left_anti")
 
 

@@ -127,7 +127,6 @@ def sales_with_dimensions(
         match_key(sales["sls_prd_key"]),
         match_key(products.df["product_number"]),
         list(product_cols),
-        lookup_rows=products.rows,
     )
     return left_lookup(
         with_p,
@@ -135,7 +134,6 @@ def sales_with_dimensions(
         F.col("sls_cust_id"),
         customers.df["customer_id"],
         list(customer_cols),
-        lookup_rows=customers.rows,
     )
 
 

@@ -10,11 +10,12 @@ are combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import match_key
 from starforge.plans.gold import Dimension, sales_with_dimensions
+from starforge.session import materialize
 
 
 def sales_by_country_category(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
@@ -42,10 +43,8 @@ def customer_sales_summary(sales: DataFrame, products: Dimension, customers: Dim
     lines = sales_with_dimensions(sales, products, customers, [], ["customer_key", "customer_number", "country"])
     return (
         lines.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
+        .groupBy("customer_key", "customer_number", "country")
         .agg(
-            F.first("customer_number").alias("customer_number"),
-            F.first("country").alias("country"),
             F.countDistinct("sls_ord_num").alias("order_count"),
             F.count(F.lit(1)).alias("line_count"),
             F.sum("sls_sales").cast("long").alias("total_sales"),
@@ -60,23 +59,23 @@ def top_products_by_sales(sales: DataFrame, products: Dimension, customers: Dime
 
     Totals are aggregated per product with partial aggregation.  The
     ``top``-th largest total is found with a distributed top-k (each task
-    keeps its own ``top`` rows); only products at or above it can rank within
-    ``top``, so the ranking window runs over those few rows alone.
+    keeps its own ``top`` rows); a product at or above it has one of the leading
+    totals, whose place is its rank, so no task gathers tied products.
     """
     lines = sales_with_dimensions(sales, products, customers, ["product_key", "product_number"], [])
-    totals = (
+    totals = materialize(
         lines.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(F.first("product_number").alias("product_number"), F.sum("sls_sales").cast("long").alias("total_sales"))
+        .groupBy("product_key", "product_number")
+        .agg(F.sum("sls_sales").cast("long").alias("total_sales"))
         .where(F.col("total_sales").isNotNull())
     )
     leaders = totals.select("total_sales").orderBy(F.col("total_sales").desc()).limit(top).collect()
     if not leaders:
         return totals.select("product_key", "product_number", "total_sales", F.lit(1).alias("sales_rank")).where(F.lit(False))
-    threshold = leaders[-1]["total_sales"]
-    candidates = totals.where(F.col("total_sales") >= F.lit(threshold))
-    ranked = candidates.withColumn("sales_rank", F.rank().over(Window.orderBy(F.col("total_sales").desc())))
-    return ranked.where(F.col("sales_rank") <= top).select("product_key", "product_number", "total_sales", "sales_rank")
+    leading = [r["total_sales"] for r in leaders]
+    ranks = F.create_map(*(x for n in sorted(set(leading)) for x in (F.lit(n).cast("long"), F.lit(leading.index(n) + 1))))
+    ranked = totals.where(F.col("total_sales") >= leading[-1]).withColumn("sales_rank", ranks[F.col("total_sales")])
+    return ranked.select("product_key", "product_number", "total_sales", "sales_rank")
 
 
 def customers_by_country_gender(customers: Dimension) -> DataFrame:

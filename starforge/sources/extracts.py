@@ -248,8 +248,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def arrival_report(lines: DataFrame) -> DataFrame:
     """One row per dropped file: table, arrival time, total, data and rejected line counts."""
     c = classify_lines(lines)
-    return c.groupBy("file_name").agg(
-        F.first("table_name").alias("table_name"),
+    return c.groupBy("file_name", "table_name").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("is_data")).alias("data_lines"),
@@ -279,9 +278,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
             F.xxhash64("line_no", "line").alias("_h1"),
             F.xxhash64("line", "line_no", F.lit("fingerprint")).alias("_h2"),
         )
-        .groupBy("file_name")
+        .groupBy("file_name", "folder")
         .agg(
-            F.first("folder").alias("folder"),
             F.min("received_at").alias("received_at"),
             F.bit_xor("_h1").alias("fp1"),
             F.bit_xor("_h2").alias("fp2"),

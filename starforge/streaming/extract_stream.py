@@ -23,11 +23,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from starforge.plans import silver
 from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, ddl
 from starforge.sources import extracts
+from starforge.sources.tables import read_or_empty
 
 EXTRACT_LINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string"
 BATCH_COLUMN = "batch_id"
@@ -67,10 +67,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by :func:`write_batch` to ``path`` (without the batch column)."""
-    try:
-        return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path).drop(BATCH_COLUMN)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, path, f"{schema}, {BATCH_COLUMN} bigint").drop(BATCH_COLUMN)
 
 
 def upsert_partitions(
@@ -94,10 +91,7 @@ def upsert_partitions(
     cond = F.col(partition_col).isin(values) if values else F.lit(False)
     if len(values) < len(touched):
         cond = cond | F.col(partition_col).isNull()
-    try:
-        existing = spark.read.schema(schema).parquet(path).where(cond)
-    except AnalysisException:
-        existing = spark.createDataFrame([], schema)
+    existing = read_or_empty(spark, path, schema).where(cond)
     upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
     match = None
     for k in keys:
@@ -219,10 +213,7 @@ def start_daily_sales_totals(lines: DataFrame, out_dir: str, checkpoint: str, tr
 
 def daily_sales_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current per-day totals table written by :func:`start_daily_sales_totals`."""
-    try:
-        df = spark.read.schema(DAILY_TOTALS_SCHEMA).parquet(_join(out_dir, "daily_sales_totals"))
-    except AnalysisException:
-        df = spark.createDataFrame([], DAILY_TOTALS_SCHEMA)
+    df = read_or_empty(spark, _join(out_dir, "daily_sales_totals"), DAILY_TOTALS_SCHEMA)
     return df.select("order_date", "line_count", "total_sales")
 
 
@@ -279,8 +270,4 @@ def start_customer_latest(
 
 def customer_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current customer table written by :func:`start_customer_latest`."""
-    try:
-        df = spark.read.schema(CUSTOMER_LATEST_SCHEMA).parquet(_join(out_dir, "customer_latest"))
-    except AnalysisException:
-        df = spark.createDataFrame([], CUSTOMER_LATEST_SCHEMA)
-    return df.drop("bucket")
+    return read_or_empty(spark, _join(out_dir, "customer_latest"), CUSTOMER_LATEST_SCHEMA).drop("bucket")
