@@ -24,7 +24,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from starforge.llm.texts import map_texts
+from starforge.llm.texts import map_texts, remembers
 
 SPACES = regex.compile(r"\s+")
 END = "</w>"
@@ -159,6 +159,7 @@ class WordTokenizer:
 
 
 _LOADED: dict[str, WordTokenizer] = {}
+remembers(__name__, _LOADED.clear)
 
 
 def load_tokenizer(path: str) -> WordTokenizer:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import map_texts, ship_package, without_ids
+from starforge.llm.texts import forget_others, map_texts, remembers, ship_package, without_ids
 from starforge.session import materialize
 
 TERMS = 1 << 15
@@ -52,6 +52,7 @@ class Terms(dict):
 
 
 _TERMS = Terms()
+remembers(__name__, _TERMS.clear)
 
 
 def terms_of(text: str) -> np.ndarray:
@@ -195,6 +196,7 @@ class Search:
 
 
 def _find(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_others("")  # all words have been looked up
     types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     for batch in batches:
         found = [

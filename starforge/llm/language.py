@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import map_texts
+from starforge.llm.texts import map_texts, remembers
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -150,6 +150,16 @@ def fit_pieces(labelled: DataFrame, model_file: str, train_docs: int = TRAIN_DOC
 _MODELS: dict[int, PieceModel] = {}
 
 
+def _forget() -> None:
+    for model in _MODELS.values():
+        model.rows.clear()
+        model.table = model.table[:1024].copy()
+    _MODELS.clear()
+
+
+remembers(__name__, _forget)
+
+
 def _predict(model: Broadcast, number: int, text: str) -> tuple[str, float]:
     if number not in _MODELS:
         _MODELS.clear()

@@ -30,6 +30,22 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(app)
 
 
+#: Module name -> how to forget what it remembers in a Python worker.
+_FORGET: dict[str, Callable[[], None]] = {}
+
+
+def remembers(module: str, forget: Callable[[], None]) -> None:
+    """Register how a module's memory of words is emptied when a worker turns to another operator."""
+    _FORGET[module] = forget
+
+
+def forget_others(module: str) -> None:
+    """Empty what other operators have remembered, so a worker holds the words of one at a time."""
+    for name, forget in _FORGET.items():
+        if name != module:
+            forget()
+
+
 def map_texts(
     docs: DataFrame,
     per_text: Callable[[str], tuple],
@@ -48,8 +64,10 @@ def map_texts(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     schema: StructType = _parse_datatype_string(f"doc_id long, {returns}")
     arrow = to_arrow_schema(schema)
+    module = getattr(per_text, "func", per_text).__module__
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(module)
         for batch in batches:
             for at in range(0, batch.num_rows, FLUSH_ROWS):
                 part = batch.slice(at, FLUSH_ROWS)
