@@ -203,7 +203,7 @@ def _find(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             (doc.as_py(), *leak)
             for doc, terms in zip(*batch.columns, strict=True) if len(terms.as_py())
             for leak in search.leaks(np.frombuffer(terms.as_py(), np.uint16))
-        ]
+        ]
         columns = list(zip(*found, strict=True)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "cosine", "common"])
 

@@ -30,13 +30,13 @@ def _fold(of: int) -> Column:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of each document: counts by kind, a digest of the pattern spans, and all spans."""
     found = secret_scan.find_secrets(read_table(spark, root, "documents"))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
     return found.select(
         "doc_id", *map(count, secret_scan.BASE_KINDS),
         F.sha2(secret_scan.spans_text(base).cast("binary"), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("spans")).alias("spans"),
-    )
+    )
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

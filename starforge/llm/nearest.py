@@ -32,7 +32,7 @@ def rotation(size: int, seed: int = 11) -> np.ndarray:
 
 
 def _usable(vector: Column) -> Column:
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
@@ -84,13 +84,13 @@ def _search(k: int, dims: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     turn = rotation(dims)
     for batch in batches:
         for row in batch.to_pylist():
-            read = lambda name, kind, *shape: np.frombuffer(row[name], kind).reshape(*shape)  # noqa: B023, E731
+            read = lambda name, kind, *shape: np.frombuffer(row[name], kind).reshape(*shape)
             queries = read("query_ids", np.int64, -1), read("query_vectors", float, -1, dims)
             count = len(row["ids"]) // 8
             block = (
                 read("ids", np.int64, -1), read("vectors", float, -1, dims),
                 read("bits", np.uint8, count, -1), read("scalars", float, 2, -1),
-            )
+            )
             found = [np.concatenate(x) for x in zip(*best_of_block(queries, block, k, turn), strict=True)]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
 

@@ -30,7 +30,7 @@ BINS = 1_000
 STATISTICS = (
     "log_chars", "log_words", "word_length", "distinct_words", "distinct_lines", "letters", "upper",
     "digits", "stops", "marks", "symbols", "mark_words", "top_word", "wide",
-)  # fmt: off
+)
 
 #: Class of each byte: 0 white space, 1 lower case, 2 upper case, 3 digit, 4 full stop or comma,
 #: 5 other sentence marks, 6 other symbols, 7 part of a non-ASCII character.
@@ -38,7 +38,7 @@ CLASSES = np.array([
     0 if c <= 32 else 7 if c >= 128 else 1 if chr(c).islower() else 2 if chr(c).isupper() else 3 if chr(c).isdigit()
     else 4 if chr(c) in ".," else 5 if chr(c) in "!?;:'\"()-" else 6
     for c in range(256)
-], dtype=np.uint8).tobytes()
+], dtype=np.uint8).tobytes()
 
 
 def text_statistics(text: str) -> tuple[float, ...]:
@@ -58,7 +58,7 @@ def text_statistics(text: str) -> tuple[float, ...]:
         len(distinct) / len(words) ** 0.9, len(set(lines)) / len(lines), float(letters),
         float(share[2] / (letters + 1e-9)), float(share[3]), float(share[4]), float(share[5]), float(share[6]),
         bare, common, float(share[7]),
-    )
+    )
 
 
 def _statistics(text: str) -> tuple[list[float]]:
@@ -135,7 +135,7 @@ def fit_quality(labelled: DataFrame, train_rows: int = TRAIN_ROWS, seed: int = 7
     model = QualityModel(
         moments[:, 0], np.maximum(moments[:, 1], 1e-6), rng.normal(size=(len(STATISTICS), FEATURES)) / WIDTH,
         rng.uniform(0, 2 * np.pi, FEATURES), np.zeros(FEATURES + 1), np.array([0.0]), np.array([0.5]),
-    )
+    )
     if not count:
         return model
     parts = fit.repartition(TRAIN_PARTITIONS, "doc_id").mapInPandas(partial(_normal_equations, model), "sums binary").collect()
@@ -144,7 +144,7 @@ def fit_quality(labelled: DataFrame, train_rows: int = TRAIN_ROWS, seed: int = 7
     bins = (
         _scored(held, model, "label double").groupBy(F.round(F.col("raw") * BINS).alias("bin"))
         .agg(F.avg("label").alias("label"), F.count("*").alias("n")).orderBy("bin").toPandas()
-    )
+    )
     if len(bins):
         model.steps = bins["bin"].to_numpy(float) / BINS
         model.chances = isotonic(bins["label"].to_numpy(float), bins["n"].to_numpy(float))

@@ -74,7 +74,7 @@ def window_paths(units: np.ndarray, length: int, gram: int) -> tuple[np.ndarray,
 def _paths(
     read: Callable[[str], np.ndarray], hashed: Callable[[np.ndarray], np.ndarray], length: int, gram: int,
     batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[pa.RecordBatch]:
     digest = xxhash.xxh64_intdigest
     names = ["name", "path", "doc", "start", "count", "own"]
 
@@ -136,7 +136,7 @@ def _resolve(within_document: bool, batches: Iterator[pa.RecordBatch]) -> Iterat
 def repeated_paths(
     docs: DataFrame, read: Callable[[str], np.ndarray], hashed: Callable[[np.ndarray], np.ndarray],
     length: int, gram: int, within_document: bool,
-) -> DataFrame:
+) -> DataFrame:
     """``doc``, ``start``, ``count`` (windows), ``todo`` and ``name`` of each path that may repeat.
 
     ``read`` turns a text into its units, ``hashed`` gives units as 64-bit hashes.

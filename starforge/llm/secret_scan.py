@@ -35,7 +35,7 @@ KEYWORDS = {
     "password": "assign", "passwd": "assign", "secret": "assign", "token": "assign",
     "apikey": "assign", "api_key": "assign", "akia": "access",
     "ghp_": "github", "gho_": "github", "ghu_": "github", "ghs_": "github", "ghr_": "github", "npm_": "npm",
-}  # fmt: off
+}
 
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 LOWER = bytes(range(256)).lower()

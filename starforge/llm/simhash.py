@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     keys = first.select("fingerprint").mapInArrow(_keys, "key long, print long")
     by_key = keys.repartition(F.col("key")).sortWithinPartitions("key")
     near = by_key.mapInArrow(partial(_links, max_bits), "a long, b long").distinct()
-    names = lambda end: first.select(F.col("fingerprint").alias(end), F.col("first").alias(f"{end}_doc"))
+    names = lambda end: first.select(F.col("fingerprint").alias(end), F.col("first").alias(f"{end}_doc"))
     links = near.join(names("a"), "a").join(names("b"), "b").select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"))
     components = connected_components(links)
     known = first.join(components, first["first"] == components["node"], "left")

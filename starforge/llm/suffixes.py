@@ -64,7 +64,7 @@ def _sorted_runs(length: int, spans: list[tuple[int, int, int, int, bytes]]) ->
         columns = [
             text[begin:end], (offset[span[part]] + within[part] - begin).astype(np.int32), shared_lengths(suffixes[part]),
             np.stack([offset[own] - begin, doc[own], start[own]]),
-        ]
+        ]
         arrays = [pa.array([merge[first]], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)]
         yield pa.RecordBatch.from_arrays(arrays, RUNS.replace(",", "").split()[::2])
 
