@@ -30,7 +30,7 @@ def star(spark):
     customers = _dimension(spark, "dim_customers", [
         {"customer_key": 1, "customer_id": 1, "customer_number": "CU1", "country": "Germany"},
         {"customer_key": 2, "customer_id": 2, "customer_number": "CU2"},
-    ])
+    ])
     return sales, products, customers
 
 
