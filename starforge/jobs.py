@@ -215,14 +215,14 @@ def facts_without_product(spark: SparkSession, root: str) -> DataFrame:
     """Fact lines that do not reach the product dimension."""
     sales, products, customers = _star(spark, root)
     fact = gold.fact_sales(sales, products, customers)
-    return find_orphans(fact, products.df, "product_key", "product_key", products.rows)
+    return find_orphans(fact, products.df, "product_key", "product_key")
 
 
 def facts_without_customer(spark: SparkSession, root: str) -> DataFrame:
     """Fact lines that do not reach the customer dimension."""
     sales, products, customers = _star(spark, root)
     fact = gold.fact_sales(sales, products, customers)
-    return find_orphans(fact, customers.df, "customer_key", "customer_key", customers.rows)
+    return find_orphans(fact, customers.df, "customer_key", "customer_key")
 
 
 def lookup_key_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -451,8 +451,8 @@ def check_findings(spark: SparkSession, root: str, as_of=AS_OF) -> dict[str, Dat
         "future_birth_dates_silver": q.future_birth_dates_silver(demographics, as_of),
         "country_mapping_preview": q.country_mapping_preview(raw["erp_loc_a101"]),
         "location_ids_with_dash": q.location_ids_with_dash(locations),
-        "facts_without_product": find_orphans(fact, dim_p.df, "product_key", "product_key", dim_p.rows),
-        "facts_without_customer": find_orphans(fact, dim_c.df, "customer_key", "customer_key", dim_c.rows),
+        "facts_without_product": find_orphans(fact, dim_p.df, "product_key", "product_key"),
+        "facts_without_customer": find_orphans(fact, dim_c.df, "customer_key", "customer_key"),
     }
 
 
