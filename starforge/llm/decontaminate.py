@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import forget_others, map_texts, remembers, ship_package, without_ids
+from starforge.llm.texts import map_texts, ship_package, without_ids
 from starforge.session import materialize
 
 TERMS = 1 << 15
@@ -35,30 +35,18 @@ ANSWER_WORDS = 8
 LEAST_ANSWER = 0.5
 #: Benchmark items that are searched for together.
 ITEMS = 2_000
-KEEP_WORDS = 250_000
-MARKS = string.punctuation + "«»“”„‘’…–—"
-
-
-class Terms(dict):
-    """Word -> term number from 1; 0 for what has no letter or digit.  Remembered while a worker lives."""
-
-    def __missing__(self, word: str) -> int:
-        plain = word.lower().strip(MARKS)
-        term = 1 + zlib.crc32(plain.encode("utf-8", "replace")) % (TERMS - 1) if plain else 0
-        if len(self) > KEEP_WORDS:
-            self.clear()
-        self[word] = term
-        return term
-
-
-_TERMS = Terms()
-remembers(__name__, _TERMS.clear)
+#: Punctuation outside ASCII; like all ASCII punctuation it does not count, wherever it stands.
+MARKS = "«»“”„‘’…–—"
+ASCII_MARKS = string.punctuation.encode()
 
 
 def terms_of(text: str) -> np.ndarray:
-    """The terms of the words of ``text``, in order."""
-    made = np.array([_TERMS[w] for w in text.split()], np.uint16)
-    return made[made > 0]
+    """The terms (from 1) of the words of ``text``, in order; what is only punctuation is left out."""
+    text = text.lower().replace("\xa0", " ")
+    for mark in MARKS:
+        text = text.replace(mark, "")
+    words = text.encode("utf-8", "replace").translate(None, ASCII_MARKS).split()
+    return (1 + np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % (TERMS - 1)).astype(np.uint16)
 
 
 def _packed(text: str) -> tuple[bytes]:
@@ -158,45 +146,53 @@ class Search:
         sums = np.array([vectors[t].sum(axis=0) for _, t in known if len(t)]).reshape(len(self.items), -1)
         sums /= np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9
         small = np.array([len(t) < (SHORT + LONG) / 2 for _, t in self.items], bool)
-        self.words = [frozenset(t) for _, t in self.items]
         self.held = np.zeros((TERMS, len(self.items)), np.uint8)
         for n, (_, item) in enumerate(self.items):
             self.held[item, n] = 1
+        self.used = self.held.any(axis=1)
         # a common subsequence lacks at most so many words, so the document has the other ones
         lacking = np.array([(1 - LEAST_COMMON) * len(item) for _, item in self.items])
         self.least = self.held.sum(axis=0, dtype=int) - lacking
-        self.sizes = [(SHORT, np.flatnonzero(small), sums[small].T), (LONG, np.flatnonzero(~small), sums[~small].T)]
+        self.sizes = [(SHORT, np.flatnonzero(small), sums[small]), (LONG, np.flatnonzero(~small), sums[~small])]
 
     def leaks(self, terms: np.ndarray) -> Iterator[tuple[int, float, float]]:
         """``(item_id, cosine, common)`` of each item that the document leaks; its best passage counts."""
-        possible = self.held[np.unique(terms)].sum(axis=0, dtype=np.uint16) >= self.least
+        possible = self.held[np.unique(terms[self.used[terms]])].sum(axis=0, dtype=np.uint16) >= self.least
         if not possible.any():
             return
         half = SHORT // 2
         filled = np.concatenate([terms, np.zeros(-len(terms) % half, np.uint16)])
         pieces = self.vectors[filled].reshape(-1, half, self.vectors.shape[1]).sum(axis=1)
+        sums = np.concatenate([np.zeros((1, pieces.shape[1]), np.float32), np.cumsum(pieces, axis=0)])
         best: dict[int, tuple[float, float]] = {}
         for size, which, wanted in self.sizes:
             parts, step = size // half, size // half // 2
-            sums = np.concatenate([np.zeros((1, pieces.shape[1])), np.cumsum(pieces, axis=0)])
             starts = np.arange(0, max(1, len(pieces) - parts + step), step)
             passages = sums[np.minimum(starts + parts, len(pieces))] - sums[starts]
-            cosines = passages @ wanted / (np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9)
-            for at, n in zip(*np.nonzero((cosines >= LEAST_COSINE) & possible[which]), strict=True):
-                item_id, item = self.items[which[n]]
-                around = terms[max(0, starts[at] * half - len(item)) : starts[at] * half + size + len(item)].tolist()
-                if len(self.words[which[n]].intersection(around)) < self.least[which[n]]:
-                    continue
-                common = common_subsequence(item, around) / len(item)
-                answer = item[-ANSWER_WORDS:]
-                if common >= LEAST_COMMON and common_subsequence(answer, around) >= LEAST_ANSWER * len(answer):
-                    best[item_id] = max(best.get(item_id, (0.0, 0.0)), (common, float(cosines[at, n])))
+            passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9
+            for n, direction in zip(which[possible[which]], wanted[possible[which]], strict=True):
+                item_id, item = self.items[n]
+                cosines = passages @ direction
+                near = np.flatnonzero(cosines >= LEAST_COSINE)
+                # only the item's own words around a passage can be in a common subsequence
+                places = np.flatnonzero(self.held[:, n][terms])
+                begins = np.searchsorted(places, starts[near] * half - len(item))
+                ends = np.searchsorted(places, starts[near] * half + size + len(item))
+                enough = ends - begins >= LEAST_COMMON * len(item)
+                words = terms[places].tolist()
+                for at, begin, end in zip(near[enough].tolist(), begins[enough].tolist(), ends[enough].tolist(), strict=True):
+                    around = words[begin:end]
+                    if len(set(around)) < self.least[n]:
+                        continue
+                    common = common_subsequence(item, around) / len(item)
+                    answer = item[-ANSWER_WORDS:]
+                    if common >= LEAST_COMMON and common_subsequence(answer, around) >= LEAST_ANSWER * len(answer):
+                        best[item_id] = max(best.get(item_id, (0.0, 0.0)), (common, float(cosines[at])))
         for item_id, (common, cosine) in best.items():
             yield item_id, cosine, common
 
 
 def _find(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    forget_others("")  # all words have been looked up
     types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     for batch in batches:
         found = [
