@@ -8,7 +8,6 @@ counts over a bounded sample of labelled documents, counted by Spark.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -29,7 +28,13 @@ SMOOTHING = 0.5
 PART = 60
 #: Labelled documents of each language that the model is fitted on, about.
 TRAIN_DOCS = 500
-KEEP_WORDS = 450_000
+KEEP_WORDS = 300_000
+#: Characters of texts that are looked at together, and words that are scored together.
+TOGETHER = 1_000_000
+WORDS = 2_000
+FACTOR = 0x9E3779B97F4A7C15
+#: Chances are multiplied by this for each letter, which keeps long words within the range of floats.
+SCALE = 1_000.0
 
 
 def read_pieces(model_file: str) -> list[str]:
@@ -47,47 +52,91 @@ def parts_of(text: str) -> list[str]:
     return words
 
 
+def piece_key(piece: str) -> int:
+    """A 64-bit hash that grows letter by letter."""
+    key = 0
+    for letter in piece:
+        key = (key * FACTOR + ord(letter)) % (1 << 64)
+    return key
+
+
 class PieceModel:
     """Piece probabilities of each language, and word scores remembered while a worker lives."""
 
     def __init__(self, langs: list[str], priors: list[float], chances: dict[str, list[float]], other: list[float]) -> None:
-        self.langs, self.priors, self.chances, self.other = langs, np.log(priors), chances, other
+        self.langs, self.priors = langs, np.log(priors)
         self.longest = max(map(len, chances), default=1)
+        keyed = sorted((piece_key(p), [c * SCALE ** len(p) for c in row]) for p, row in chances.items())
+        self.keys = np.array([key for key, _ in keyed], np.uint64)
+        #: A row for each key, one for what is no piece, and one for a letter that is none by itself.
+        self.chances = np.array([*(row for _, row in keyed), [0.0] * len(langs), [c * SCALE for c in other]])
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self.keys >> np.uint64(44)] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered word scores."""
         self.rows: dict[str, int] = {}
-        self.table = np.zeros((1024, len(langs)))
-
-    def word(self, word: str) -> list[float]:
-        """Log-probability of ``word`` in each language, over all segmentations."""
-        marked, count = "▁" + word, len(self.langs)
-        size, chances, longest = len(marked), self.chances, self.longest
-        sums = [[1.0] * count] + [None] * size
-        for end in range(1, size + 1):
-            total = [0.0] * count
-            for begin in range(max(0, end - longest), end):
-                piece = chances.get(marked[begin:end]) or (self.other if end == begin + 1 else None)
-                if piece:
-                    total = [t + s * p for t, s, p in zip(total, sums[begin], piece)]
-            sums[end] = total
-        return [math.log(s) for s in sums[size]]
-
-    def _row(self, word: str) -> int:
-        if len(self.rows) >= len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[len(self.rows)] = self.word(word)
-        return self.rows.setdefault(word, len(self.rows))
-
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language of ``text`` and its posterior probability."""
-        words = parts_of(text)
-        if not words:
-            return UNKNOWN, 0.0
-        if len(self.rows) > KEEP_WORDS:
-            self.rows.clear()
-        rows = self.rows
-        at = [rows[w] if w in rows else self._row(w) for w in words]
-        scores = self.table[at].sum(axis=0) + self.priors
-        best = int(scores.argmax())
-        return self.langs[best], float(1 / np.exp(scores - scores[best]).sum())
+        self.table = np.zeros((0, len(self.langs)))
+
+    def _pieces(self, keys: np.ndarray, default: int) -> np.ndarray:
+        """The row of ``chances`` for each key."""
+        found = np.full(keys.size, default)
+        maybe = np.flatnonzero(self.possible[keys.ravel() >> np.uint64(44)])
+        wanted = keys.ravel()[maybe]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        known = self.keys[at] == wanted
+        found[maybe[known]] = at[known]
+        return found.reshape(keys.shape)
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Log-probability of each word in each language: a forward pass over all its segmentations."""
+        marked = np.array(["▁" + w for w in words])
+        letters = marked.view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+        width = letters.shape[1]
+        keys, pieces = np.zeros_like(letters), []
+        for size in range(1, min(self.longest, width) + 1):
+            keys = keys[:, : width - size + 1] * np.uint64(FACTOR) + letters[:, size - 1 :]
+            pieces.append(self._pieces(keys, len(self.keys) + (size == 1)))
+        sums = np.zeros((width + 1, len(words), len(self.langs)))
+        sums[0] = 1
+        for end in range(1, width + 1):
+            for size in range(1, min(len(pieces), end) + 1):
+                sums[end] += sums[end - size] * self.chances[pieces[size - 1][:, end - size]]
+        sizes = np.char.str_len(marked)
+        whole = np.maximum(sums[sizes, np.arange(len(words))], np.finfo(float).tiny)
+        return np.log(whole) - sizes[:, None] * np.log(SCALE)
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the scores of ``words``."""
+        if len(self.rows) + len(words) > KEEP_WORDS:
+            self.forget()
+        fresh = sorted(words - self.rows.keys(), key=len)
+        made = [self.score_words(fresh[at : at + WORDS]) for at in range(0, len(fresh), WORDS)]
+        self.rows.update(zip(fresh, range(len(self.rows), len(self.rows) + len(fresh)), strict=True))
+        self.table = np.concatenate([self.table, *made])
+
+    def _predict(self, texts: list[list[str]]) -> Iterator[tuple[str, float]]:
+        self._learn(set().union(*texts))
+        for words in texts:
+            if words:
+                at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+                scores = self.table[at].sum(axis=0) + self.priors
+                best = int(scores.argmax())
+                yield self.langs[best], float(1 / np.exp(scores - scores[best]).sum())
+            else:
+                yield UNKNOWN, 0.0
+
+    def predict(self, texts: list[str]) -> Iterator[tuple[str, float]]:
+        """The likeliest language of each text and its posterior probability."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(parts_of(text))
+            size += len(text)
+            if size > TOGETHER:
+                yield from self._predict(waiting)
+                waiting, size = [], 0
+        yield from self._predict(waiting)
 
 
 def _expected_counts(pieces: frozenset[str], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,19 +201,18 @@ _MODELS: dict[int, PieceModel] = {}
 
 def _forget() -> None:
     for model in _MODELS.values():
-        model.rows.clear()
-        model.table = model.table[:1024].copy()
+        model.forget()
     _MODELS.clear()
 
 
 remembers(__name__, _forget)
 
 
-def _predict(model: Broadcast, number: int, text: str) -> tuple[str, float]:
+def _predict(model: Broadcast, number: int, texts: list[str]) -> Iterator[tuple[str, float]]:
     if number not in _MODELS:
         _MODELS.clear()
         _MODELS[number] = model.value
-    return _MODELS[number].predict(text)
+    return _MODELS[number].predict(texts)
 
 
 def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -173,4 +221,4 @@ def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and score 0.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # at most a row for each piece of the vocabulary
-    return map_texts(docs, partial(_predict, sent, id(model)), "lang_pred string, score double")
+    return map_texts(docs, partial(_predict, sent, id(model)), "lang_pred string, score double", together=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,15 +48,17 @@ def forget_others(module: str) -> None:
 
 def map_texts(
     docs: DataFrame,
-    per_text: Callable[[str], tuple],
+    per_text: Callable[[str], tuple] | Callable[[list[str]], Iterable[tuple]],
     returns: str,
     id_col: str = "doc_id",
     text_col: str = "text",
+    together: bool = False,
 ) -> DataFrame:
     """``(doc_id, *per_text(text))`` for every row; a null text counts as empty.
 
     ``per_text`` is called in the Python workers; give a module-level function or a
     ``functools.partial`` of one, so that what its module caches lives as long as the worker.
+    With ``together`` it takes a list of texts and gives a tuple for each.
     ``returns`` is the DDL of the columns after ``doc_id``.  Other columns of ``docs`` are not
     read, so their names cannot clash.
     """
@@ -72,7 +74,8 @@ def map_texts(
             for at in range(0, batch.num_rows, FLUSH_ROWS):
                 part = batch.slice(at, FLUSH_ROWS)
                 ids, texts = part.column(0), part.column(1)
-                made = list(zip(*(per_text(t.as_py()) for t in texts), strict=True))
+                found = per_text(texts.to_pylist()) if together else (per_text(t.as_py()) for t in texts)
+                made = list(zip(*found, strict=True))
                 columns = [ids] + [pa.array(c, type=f.type) for c, f in zip(made, list(arrow)[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
