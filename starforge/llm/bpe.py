@@ -29,8 +29,8 @@ from starforge.llm.texts import map_texts, remembers
 SPACES = regex.compile(r"\s+")
 END = "</w>"
 NEVER = 1 << 60
-KEEP_CHUNKS = 300_000
-KEEP_ARCS = 1_000_000
+KEEP_CHUNKS = 150_000
+KEEP_ARCS = 300_000
 
 
 def byte_symbols() -> dict[int, str]:

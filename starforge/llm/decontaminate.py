@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import map_texts, ship_package, without_ids
+from starforge.llm.texts import map_texts, release_memory, ship_package, without_ids
 from starforge.session import materialize
 
 TERMS = 1 << 15
@@ -202,6 +202,7 @@ def _find(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         ]
         columns = list(zip(*found, strict=True)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "cosine", "common"])
+    release_memory()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -39,11 +41,21 @@ def remembers(module: str, forget: Callable[[], None]) -> None:
     _FORGET[module] = forget
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; a worker lives through many tasks and would keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def forget_others(module: str) -> None:
     """Empty what other operators have remembered, so a worker holds the words of one at a time."""
     for name, forget in _FORGET.items():
         if name != module:
             forget()
+    release_memory()
 
 
 def map_texts(
@@ -78,6 +90,7 @@ def map_texts(
                 made = list(zip(*found, strict=True))
                 columns = [ids] + [pa.array(c, type=f.type) for c, f in zip(made, list(arrow)[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
