@@ -9,8 +9,8 @@ without losing or duplicating rows:
 
 * appends go to a ``batch_id=<n>`` partition that is overwritten as a whole
   (dynamic partition overwrite), so a replayed batch replaces its own output;
-* upserts rewrite only the hash buckets (or months) a batch touches, and
-  replacing a row by itself is harmless.
+* upserts append the rows that a batch changed in the same way, and readers
+  take the newest row of each key, so no batch touches what others wrote.
 
 Parsing, quarantine and cleaning reuse the batch rules of
 :mod:`starforge.sources.extracts` and :mod:`starforge.plans.silver`.
@@ -18,9 +18,7 @@ Parsing, quarantine and cleaning reuse the batch rules of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,41 +68,14 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_or_empty(spark, path, f"{schema}, {BATCH_COLUMN} bigint").drop(BATCH_COLUMN)
 
 
-def upsert_partitions(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_col: str,
-    schema: str,
-) -> None:
-    """Insert or replace ``updates`` by ``keys`` in the Parquet table at ``path``.
+def read_newest(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """The newest row of each ``key`` among the batches that :func:`write_batch` wrote to ``path``.
 
-    The table is partitioned by ``partition_col`` (a function of the keys);
-    only partitions that receive updates are read and rewritten, with
-    dynamic partition overwrite.  Keys compare NULL-safely.
+    A batch holds at most one row for a key.  NULL is a key like any other.
     """
-    spark = updates.sparkSession
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    values = [v for v in touched if v is not None]
-    cond = F.col(partition_col).isin(values) if values else F.lit(False)
-    if len(values) < len(touched):
-        cond = cond | F.col(partition_col).isNull()
-    existing = read_or_empty(spark, path, schema).where(cond)
-    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-    match = None
-    for k in keys:
-        c = existing[k].eqNullSafe(upd_keys[f"_u_{k}"])
-        match = c if match is None else match & c
-    kept = existing.join(upd_keys, match, "left_anti")
-    merged = kept.unionByName(updates.select(*kept.columns))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    rows = read_or_empty(spark, path, f"{schema}, {BATCH_COLUMN} bigint")
+    others = [c for c in rows.columns if c not in (key, BATCH_COLUMN)]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*others), BATCH_COLUMN).alias("_row")).select(key, "_row.*")
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -186,7 +157,7 @@ def start_sales_to_silver(lines: DataFrame, out_dir: str, checkpoint: str, trigg
     return _start(lines, handle, checkpoint, trigger)
 
 
-DAILY_TOTALS_SCHEMA = "order_date date, line_count bigint, total_sales bigint, order_month date"
+DAILY_TOTALS_SCHEMA = "order_date date, line_count bigint, total_sales bigint"
 
 
 def start_daily_sales_totals(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -194,8 +165,8 @@ def start_daily_sales_totals(lines: DataFrame, out_dir: str, checkpoint: str, tr
 
     A streaming aggregation keeps one state row per order date (no
     watermark, so a line however late still updates its own day).  Each
-    batch emits only the days it changed, and they are upserted into the
-    totals table, rewriting just the months they fall in.
+    batch writes only the days it changed; :func:`daily_sales_totals` reads the
+    newest totals of each day.
     """
     sales = lines.where(F.col("file_name").startswith("source_crm/sales_details/"))
     cleaned = silver.silver_sales(extracts.parse_extract(sales, "crm_sales_details"))
@@ -205,40 +176,32 @@ def start_daily_sales_totals(lines: DataFrame, out_dir: str, checkpoint: str, tr
     path = _join(out_dir, "daily_sales_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("order_month", F.trunc("order_date", "month"))
-        upsert_partitions(updates, path, ["order_date"], "order_month", DAILY_TOTALS_SCHEMA)
+        write_batch(batch, path, batch_id)
 
     return _start(totals, handle, checkpoint, trigger, mode="update")
 
 
 def daily_sales_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current per-day totals table written by :func:`start_daily_sales_totals`."""
-    df = read_or_empty(spark, _join(out_dir, "daily_sales_totals"), DAILY_TOTALS_SCHEMA)
-    return df.select("order_date", "line_count", "total_sales")
+    return read_newest(spark, _join(out_dir, "daily_sales_totals"), DAILY_TOTALS_SCHEMA, "order_date")
 
 
 # ------------------------------------------------------------------ customers
 
 CUSTOMER_LATEST_SCHEMA = (
     "cst_idd bigint, cst_key string, cst_firstname string, cst_lastname string, "
-    "cst_marital_status string, cst_gndr string, cst_create_date date, bucket int"
+    "cst_marital_status string, cst_gndr string, cst_create_date date"
 )
 
 
-def _bucket(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def start_customer_latest(
-    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, buckets: int = 64
-) -> StreamingQuery:
+def start_customer_latest(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert the newest cleaned record per customer id into ``<out_dir>/customer_latest``.
 
     The newest record wins by create date (NULL loses), then the later file
     (arrival time, then name), then the larger line number.  A streaming
     aggregation keeps the current winner per id as a ``max`` over a struct;
-    each batch upserts only the ids whose winner changed, rewriting only
-    the hash buckets they fall in.
+    each batch writes only the ids whose winner changed, and
+    :func:`customer_latest` reads the newest row of each id.
     """
     customers = lines.where(F.col("file_name").startswith("source_crm/cust_info/"))
     with_arrival = extracts.parse_extract(customers, "crm_cust_info", keep_received=True)
@@ -262,12 +225,11 @@ def start_customer_latest(
     path = _join(out_dir, "customer_latest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = silver.clean_customer_columns(batch, as_written=True)
-        upsert_partitions(cleaned.withColumn("bucket", _bucket(F.col("cst_idd"), buckets)), path, ["cst_idd"], "bucket", CUSTOMER_LATEST_SCHEMA)
+        write_batch(silver.clean_customer_columns(batch, as_written=True), path, batch_id)
 
     return _start(winners, handle, checkpoint, trigger, mode="update")
 
 
 def customer_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current customer table written by :func:`start_customer_latest`."""
-    return read_or_empty(spark, _join(out_dir, "customer_latest"), CUSTOMER_LATEST_SCHEMA).drop("bucket")
+    return read_newest(spark, _join(out_dir, "customer_latest"), CUSTOMER_LATEST_SCHEMA, "cst_idd")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -88,3 +90,31 @@ def test_bronze_stream_restart(spark, scratch_dir):
     for table, (loaded, rej) in got.items():
         assert loaded == extracts.parse_extract(lines, table).count()
         assert rej == rejected.get(table, 0)
+
+
+def test_totals_survive_a_stop_inside_a_batch(spark, scratch_dir, monkeypatch):
+    landing, out, cp = (os.path.join(scratch_dir, p) for p in ("landing", "out", "cp"))
+    lines, deliver = _deliver_in_two_parts(spark, landing)
+    write, written = S.write_batch, []
+
+    def stop_in_second_batch(df, path, batch_id):
+        written.append(batch_id)
+        write(df.limit(1) if len(written) == 2 else df, path, batch_id)
+        if len(written) == 2:
+            raise RuntimeError("made-up stop for the test, with a part of the batch written")
+
+    def run():
+        stream = S.read_extract_files(spark, landing, files_per_trigger=8, extra_columns="delivery int")
+        S.start_daily_sales_totals(stream, out, cp).awaitTermination()
+
+    deliver(True)
+    monkeypatch.setattr(S, "write_batch", stop_in_second_batch)
+    with pytest.raises(StreamingQueryException):
+        run()
+    deliver(False)
+    run()
+    assert written[1] == written[2]
+    cleaned = silver.silver_sales(extracts.parse_extract(lines, "crm_sales_details"))
+    _same(S.daily_sales_totals(spark, out), cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("sls_sales").cast("long").alias("total_sales")
+    ))
