@@ -110,7 +110,7 @@ def silver_plans(as_of) -> dict[str, SilverPlan]:
 def load_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as_of=silver.DEFAULT_AS_OF) -> DataFrame:
     """Refresh the six silver tables from bronze, each row stamped with one load time per run.
 
-    Returns the report ``table_name, status, rows_written, seconds``.
+    Then the gold views are published anew, so they show the loaded rows.  Returns the report ``table_name, status, rows_written, seconds``.
     """
     run_id = _run_id()
     stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -126,45 +126,64 @@ def load_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as_of=sil
             _write_report(warehouse, "silver_load_report", rows, SILVER_REPORT_SCHEMA, run_id)
             raise LoadError(f"silver load of {table} failed: {exc}") from exc
         rows.append((table, "ok", n, time.monotonic() - start))
-    return _write_report(warehouse, "silver_load_report", rows, SILVER_REPORT_SCHEMA, run_id)
-
-
-def build_gold(warehouse: Warehouse) -> list[tuple]:
-    """Rebuild the gold dimensions and fact from the current silver tables; returns row counts.
-
-    The dimensions and the fact are always rebuilt together, because
-    surrogate keys are renumbered when the dimensions change.
-    """
-    s = {t: warehouse.read("silver", t) for t in BRONZE_TABLES}
-    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    fact = gold.fact_sales(s["crm_sales_details"], products, customers)
-    counts = []
-    for name, df in (("dim_customers", customers.df), ("dim_products", products.df), ("fact_sales", fact)):
-        counts.append(("gold", name, warehouse.full_refresh(df, "gold", name, GOLD_COLUMNS[name])))
-    return counts
+    report = _write_report(warehouse, "silver_load_report", rows, SILVER_REPORT_SCHEMA, run_id)
+    publish_gold(warehouse)
+    return report
 
 
+#: Stored dimensions, numbered at each silver load, and the gold views over them.
+NUMBERED = {"dim_customers": "numbered_customers", "dim_products": "numbered_products"}
+GOLD_VIEWS = (*NUMBERED, "fact_sales")
 FLAGSHIP_VIEW = "sales_by_country_category"
 
 
-def flagship_view_sql(warehouse: Warehouse) -> str:
-    """SQL of the flagship report over the published gold tables."""
-    g = warehouse.namespace("gold")
-    return (
+def gold_view_sql(warehouse: Warehouse) -> dict[str, str]:
+    """SQL of each gold view, in the order in which they are published.
+
+    The fact reads the silver order lines themselves; only the numbering of the dimensions is stored.
+    """
+    g, sales = warehouse.namespace("gold"), warehouse.qualified("silver", "crm_sales_details")
+    views = {
+        view: f"SELECT {', '.join(name for name, _ in GOLD_COLUMNS[view])} FROM {g}.{table}"
+        for view, table in NUMBERED.items()
+    }
+    views["fact_sales"] = (
+        "SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date, "
+        "s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount, "
+        f"s.sls_quantity AS quantity, s.sls_price AS price FROM {sales} s "
+        f"LEFT JOIN {g}.{NUMBERED['dim_products']} p ON upper(rtrim(p.product_number)) = upper(rtrim(s.sls_prd_key)) "
+        f"LEFT JOIN {g}.{NUMBERED['dim_customers']} c ON c.customer_id = s.sls_cust_id"
+    )
+    views[FLAGSHIP_VIEW] = (
         "SELECT c.country, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, count(1) AS line_count "
         f"FROM {g}.fact_sales f "
         f"LEFT JOIN {g}.dim_customers c ON c.customer_key = f.customer_key "
         f"LEFT JOIN {g}.dim_products p ON p.product_key = f.product_key "
         "GROUP BY c.country, p.category"
     )
+    return views
+
+
+def publish_gold(warehouse: Warehouse) -> None:
+    """Number the dimensions of the current silver tables anew and publish the gold views."""
+    s = {t: warehouse.read("silver", t) for t in BRONZE_TABLES}
+    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    for view, dimension in (("dim_customers", customers), ("dim_products", products)):
+        warehouse.full_refresh(dimension.df, "gold", NUMBERED[view], GOLD_COLUMNS[view])
+    publish_gold_views(warehouse)
+
+
+def publish_gold_views(warehouse: Warehouse) -> None:
+    """Create or replace the gold views over the stored tables."""
+    for name, query in gold_view_sql(warehouse).items():
+        warehouse.publish_view("gold", name, query)
 
 
 def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
     """Extract lines to bronze, silver and gold; returns ``layer, table_name, row_count`` (15 rows).
 
-    Also publishes the flagship report as a view in the gold namespace; it
-    reads the gold tables, so it reflects every later refresh.
+    The silver load publishes the gold views, the flagship report among them.
     """
     if not warehouse.layers_exist():
         warehouse.create_layers()
@@ -173,8 +192,7 @@ def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAU
     silver_report = load_silver(warehouse, bronze, as_of).collect()
     rows = [("bronze", r["table_name"], r["rows_loaded"]) for r in bronze_report]
     rows += [("silver", r["table_name"], r["rows_written"]) for r in silver_report]
-    rows += build_gold(warehouse)
-    warehouse.publish_view("gold", FLAGSHIP_VIEW, flagship_view_sql(warehouse))
+    rows += [("gold", v, warehouse.spark.table(warehouse.qualified("gold", v)).count()) for v in GOLD_VIEWS]
     return warehouse.spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
@@ -182,11 +200,10 @@ def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAU
 
 
 def attach_warehouse(warehouse: Warehouse) -> Warehouse:
-    """Rebuild the catalog of a stored warehouse in this session, flagship view included."""
+    """Rebuild the catalog of a stored warehouse in this session, gold views included."""
     warehouse.attach()
-    gold_tables = ("fact_sales", "dim_customers", "dim_products")
-    if all(warehouse.spark.catalog.tableExists(warehouse.qualified("gold", t)) for t in gold_tables):
-        warehouse.publish_view("gold", FLAGSHIP_VIEW, flagship_view_sql(warehouse))
+    if all(warehouse.spark.catalog.tableExists(warehouse.qualified("gold", t)) for t in NUMBERED.values()):
+        publish_gold_views(warehouse)
     return warehouse
 
 
