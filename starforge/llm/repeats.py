@@ -66,7 +66,7 @@ def window_paths(units: np.ndarray, length: int, gram: int) -> tuple[np.ndarray,
     # grams that name some window; two equal ones close together mean that windows can recur in a path
     edge = np.zeros(span - 1, np.uint64)
     naming = np.flatnonzero(grams == sliding(np.concatenate([edge, names, edge]), span, np.maximum))
-    again = np.flatnonzero((np.diff(naming) < span) & (grams[naming[1:]] == grams[naming[:-1]]))
+    again = np.flatnonzero((np.diff(naming) <= span) & (grams[naming[1:]] == grams[naming[:-1]]))
     own = np.searchsorted(naming[again], starts + counts + span - 1) > np.searchsorted(naming[again], starts)
     return names[starts], starts, counts, own
 

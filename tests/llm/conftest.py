@@ -31,4 +31,6 @@ def repeating_texts():
     for _ in range(30):
         parts = [" ".join(draw.choices(words, k=draw.randint(0, 80))) for _ in range(3)]
         texts.append(" ".join([parts[0], draw.choice(passages), parts[1], draw.choice(passages)[draw.randint(0, 90) :], parts[2]]))
-    return [*texts, *texts[5:9], " ".join(draw.choices(words, k=30_000))]
+    # windows of 100 bytes named by grams of 40 recur in one path up to 61 bytes apart
+    lines = ["".join(draw.choices("ghijkl", k=size - 1)) + "\n" for size in (60, 61, 62)]
+    return [*texts, *texts[5:9], " ".join(draw.choices(words, k=30_000)), *(line * 5 for line in lines)]
