@@ -8,6 +8,7 @@ by isotonic regression.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -49,10 +50,9 @@ def text_statistics(text: str) -> tuple[float, ...]:
     raw = text.encode("utf-8", "replace")
     share = np.bincount(np.frombuffer(raw.translate(CLASSES), np.uint8), minlength=8) / len(raw)
     letters = share[1] + share[2] + share[7]
-    distinct, lines = set(words), text.split("\n")
-    sample = words[:: max(1, len(words) // 200)]
+    distinct, lines = Counter(words), text.split("\n")
     bare = sum(not w[-1].isalnum() and w[-1] not in ".,;:?" for w in distinct) / len(distinct)
-    common = max(map(sample.count, set(sample[:20]))) / len(sample)
+    common = max(distinct.values()) / len(words)
     return (
         float(np.log1p(len(text))), float(np.log1p(len(words))), min(40.0, len(text) / len(words)),
         len(distinct) / len(words) ** 0.9, len(set(lines)) / len(lines), float(letters),

@@ -93,6 +93,14 @@ def test_language_without_letters(make_docs, texts):
     assert {r["lang_pred"] for r in language.identify_language(make_docs(texts), model).collect()} <= {"und"}
 
 
+def test_most_frequent_word_is_counted_in_the_whole_text():
+    top = quality.STATISTICS.index("top_word")
+    table = [w for n in range(300) for w in (f"cell{n}", "|")]
+    assert quality.text_statistics(" ".join(table))[top] == 0.5
+    late = [f"word{n}" for n in range(500)] + ["again"] * 500
+    assert quality.text_statistics(" ".join(late))[top] == 0.5
+
+
 def test_isotonic_pools_falls():
     assert quality.isotonic(np.array([0.0, 2.0, 1.0, 3.0]), np.ones(4)).tolist() == [0.0, 1.5, 1.5, 3.0]
 
