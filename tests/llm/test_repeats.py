@@ -1,9 +1,12 @@
 """Repeated bytes and words against a scan of every window."""
 
+import random
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from starforge.llm.substrings import remove_repeated_words
-from starforge.llm.suffixes import remove_repeated_bytes
+from starforge.llm.suffixes import remove_repeated_bytes, suffix_runs
 
 
 def _scan(units, length, seen, doc, within):
@@ -15,10 +18,9 @@ def _scan(units, length, seen, doc, within):
     return gone
 
 
-def test_repeated_bytes_equal_a_full_scan(make_docs, repeating_texts):
-    found = {r["doc_id"]: r for r in remove_repeated_bytes(make_docs(repeating_texts)).collect()}
-    seen = {}
-    for doc, text in enumerate(repeating_texts):
+def _check_bytes(rows, texts):
+    found, seen = {r["doc_id"]: r for r in rows}, {}
+    for doc, text in enumerate(texts):
         content = (text or "").encode()
         gone = _scan(content, 100, seen, doc, True)
         assert bytes(found[doc]["kept"]) == bytes(b for b, g in zip(content, gone, strict=True) if not g)
@@ -26,6 +28,22 @@ def test_repeated_bytes_equal_a_full_scan(make_docs, repeating_texts):
         assert found[doc]["n_spans"] == (np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()
 
 
+def test_repeated_bytes_equal_a_full_scan(make_docs, repeating_texts):
+    _check_bytes(remove_repeated_bytes(make_docs(repeating_texts)).collect(), repeating_texts)
+
+
+def test_a_passage_in_many_texts_is_dealt_to_several_merges(make_docs):
+    draw = random.Random(9)
+    passage, *around = ("".join(draw.choices("abcdefgh", k=120)) for _ in range(401))
+    texts = [before + passage + after for before, after in zip(around[::2], around[1::2], strict=True)]
+    docs = make_docs(texts)
+    # all windows around the passage's start, under one name
+    paths = docs.selectExpr("doc_id AS doc", "70 AS start", "61 AS count", "5L AS name")
+    sizes = suffix_runs(docs, paths, 100, 1_000).where("merge >= 0").groupBy("merge").agg(F.sum(F.length("spots") / 4).alias("n")).collect()
+    assert len(sizes) > 5 and max(r["n"] for r in sizes) < 3_000
+    _check_bytes(remove_repeated_bytes(docs, most=1_000).collect(), texts)
+
+
 def test_repeated_words_equal_a_full_scan(make_docs, repeating_texts):
     found = {r["doc_id"]: r for r in remove_repeated_words(make_docs(repeating_texts)).collect()}
     seen = {}
