@@ -113,11 +113,13 @@ def _resolve(within_document: bool, batches: Iterator[pa.RecordBatch]) -> Iterat
         new_name = np.concatenate([[True], name[1:] != name[:-1]])
         new_path = new_name | np.concatenate([[True], path[1:] != path[:-1]])
         first_at = np.flatnonzero(new_path)[np.cumsum(new_path) - 1]
-        first = new_path if within_document else doc == doc[first_at]
+        first = doc == doc[first_at]
+        if within_document:  # a row given twice has its first occurrence in both
+            first &= start == start[first_at]
         group = np.cumsum(new_name) - 1
         branches = np.bincount(group, weights=new_path)[group] > 1
         wait = np.zeros(len(name), bool) if ended else first & (group == group[-1])
-        compare = first & (branches | (own & within_document)) & ~wait
+        compare = (new_path if within_document else first) & (branches | (own & within_document)) & ~wait
         told = compare | ~first
         columns = [doc[told], start[told], count[told], np.where(compare, COMPARE, REPEATED)[told].astype(np.int32), name[told]]
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["doc", "start", "count", "todo", "name"]), [r[wait] for r in rows]

@@ -79,8 +79,11 @@ def _sorted_runs(length: int, merges: int, ranges: Ranges, spans: list[tuple[int
     order = np.argsort(keys, kind="stable")
     order = order[np.argsort(merge[order], kind="stable")]
     shared = shared_lengths(suffixes[order])
-    again, order, shared = order[shared == length], order[shared < length], shared[shared < length]
-    repeats = stretches(doc[span[again]], start[span[again]] + at[again] - offset[span[again]])
+    docs, starts = doc[span[order]], start[span[order]] + at[order] - offset[span[order]]
+    first = np.maximum.accumulate(np.where(shared < length, np.arange(len(order)), 0))
+    again = (docs != docs[first]) | (starts != starts[first])  # a row given twice has the same places
+    repeats = stretches(docs[again], starts[again])
+    order, shared = order[shared < length], shared[shared < length]
     into, at, span = merge[order], at[order], span[order]
     heads = np.flatnonzero(np.diff(into, prepend=-1))
     shared[heads] = 0
@@ -228,7 +231,8 @@ def _merge(length: int, frame: pd.DataFrame) -> pd.DataFrame:
         repeats, first = [], None
         for same, place in merge_runs(runs):
             if same:
-                repeats.append(max(first, place))
+                if place != first:
+                    repeats.append(max(first, place))
                 first = min(first, place)
             else:
                 first = place

@@ -44,6 +44,13 @@ def test_a_passage_in_many_texts_is_dealt_to_several_merges(make_docs):
     _check_bytes(remove_repeated_bytes(docs, most=1_000).collect(), texts)
 
 
+def test_a_row_given_twice_does_not_repeat_itself(make_docs, repeating_texts):
+    docs = make_docs(repeating_texts[:20])
+    once = sorted(map(tuple, remove_repeated_bytes(docs).collect()))
+    twice = sorted(map(tuple, remove_repeated_bytes(docs.union(docs)).collect()))
+    assert twice == sorted(once + once)
+
+
 def test_repeated_words_equal_a_full_scan(make_docs, repeating_texts):
     found = {r["doc_id"]: r for r in remove_repeated_words(make_docs(repeating_texts)).collect()}
     seen = {}
