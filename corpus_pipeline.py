@@ -18,10 +18,16 @@ from starforge.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the model knows; texts without letters go."""
+    """Documents in a language that the model knows; texts without letters go.
+
+    If no document names its language, none can be learned, and only texts without letters go.
+    """
     model = language.fit_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
     found = language.identify_language(docs, model)
-    return without_ids(docs, found.where(found["lang_pred"] == language.UNKNOWN))
+    unknown = found["lang_pred"] == language.UNKNOWN
+    if model.langs == [language.UNKNOWN]:
+        unknown = found["score"] == 0  # what a text without letters gets
+    return without_ids(docs, found.where(unknown))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,8 +6,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from starforge.llm import bpe, decontaminate, language, nearest, quality, secret_scan, sharding, simhash
 
 #: Made up for the tests; none of these is a real credential.
@@ -93,6 +95,13 @@ def test_language_without_letters(make_docs, texts):
     assert {r["lang_pred"] for r in language.identify_language(make_docs(texts), model).collect()} <= {"und"}
 
 
+def test_texts_stay_when_no_language_is_known(spark, make_docs):
+    docs = make_docs([None, "", "12 !", "a plain text", "ein Text"])
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in keep_known_languages(spark, unlabelled, "").collect()} == {3, 4}
+    assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == {3, 4}
+
+
 def test_most_frequent_word_is_counted_in_the_whole_text():
     top = quality.STATISTICS.index("top_word")
     table = [w for n in range(300) for w in (f"cell{n}", "|")]
