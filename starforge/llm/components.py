@@ -9,7 +9,8 @@ from starforge.session import materialize
 
 
 def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**40)).first())
+    """A digest of distinct links that does not depend on how they are dealt over partitions."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
 
 
 def connected_components(links: DataFrame) -> DataFrame:

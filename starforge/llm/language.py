@@ -8,12 +8,13 @@ counts over a bounded sample of labelled documents, counted by Spark.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.texts import map_texts, remembers
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 SMOOTHING = 0.5
 #: Longer runs of letters are scored in parts of this length, each as a word of its own.
@@ -196,7 +197,8 @@ def fit_pieces(labelled: DataFrame, model_file: str, train_docs: int = TRAIN_DOC
     return PieceModel(langs, priors, chances, (SMOOTHING / sums / 10).tolist())
 
 
-_MODELS: dict[int, PieceModel] = {}
+#: The model in use, by the name that its run gave it; a worker can serve several runs.
+_MODELS: dict[str, PieceModel] = {}
 
 
 def _forget() -> None:
@@ -208,11 +210,11 @@ def _forget() -> None:
 remembers(__name__, _forget)
 
 
-def _predict(model: Broadcast, number: int, texts: list[str]) -> Iterator[tuple[str, float]]:
-    if number not in _MODELS:
+def _predict(model: Broadcast, name: str, texts: list[str]) -> Iterator[tuple[str, float]]:
+    if name not in _MODELS:
         _MODELS.clear()
-        _MODELS[number] = model.value
-    return _MODELS[number].predict(texts)
+        _MODELS[name] = model.value
+    return _MODELS[name].predict(texts)
 
 
 def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -221,4 +223,4 @@ def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and score 0.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # at most a row for each piece of the vocabulary
-    return map_texts(docs, partial(_predict, sent, id(model)), "lang_pred string, score double", together=True)
+    return map_texts(docs, partial(_predict, sent, uuid4().hex), "lang_pred string, score double", together=True)

@@ -89,7 +89,7 @@ def test_nearest_neighbours_against_all_pairs(spark):
     assert hits >= 0.9 * 30 * 5
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", "12 !"]])
+@pytest.mark.parametrize("texts", [[], [None, "", "12 !", "½ ² ① Ⅷ"]])
 def test_language_without_letters(make_docs, texts):
     model = language.fit_pieces(make_docs(texts), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert {r["lang_pred"] for r in language.identify_language(make_docs(texts), model).collect()} <= {"und"}
@@ -125,3 +125,12 @@ def test_leaks_and_paraphrases(spark, make_docs):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(make_docs([*texts, None, ""]), benchmark).collect()}
     assert found == {(3, 1), (5, 1)}
+
+
+def test_each_model_predicts_only_its_own_languages(spark):
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for turn in range(12):  # workers outlive models, whose memory addresses are used again
+        rows = [(n, f"{word} " * 5, f"{word}-{turn}") for n, word in enumerate(["water", "maison"])]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        found = language.identify_language(docs, language.fit_pieces(docs, pieces)).collect()
+        assert {r["doc_id"]: r["lang_pred"] for r in found} == {n: lang for n, _, lang in rows}
