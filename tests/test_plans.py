@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from starforge import jobs
 from starforge.sources.tables import read_table
 

@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from starforge.plans import silver
 from starforge.sources import extracts
 from starforge.sources.tables import read_table
