@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, decontaminate, language, nearest, quality, secret_scan, sharding, simhash, substrings, suffixes
+from starforge.llm import (
+    bpe, collocations, decontaminate, language, nearest, periodic, quality, secret_scan, sharding, simhash, substrings, suffixes,
+)
 from starforge.session import materialize
 from starforge.sources.tables import read_table
 
@@ -104,3 +106,26 @@ def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each benchmark item that a document leaks, with how much of it."""
     return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def best_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.find_collocations(read_table(spark, root, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many repeating stretches each text has, its longest one, and digests of all and of the text without them.
+
+    Of equally long stretches the first counts, then the one with the smallest period.
+    """
+    found = periodic.periodic_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    text = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    longest = found.withColumn("longest", F.array_max(order)).withColumn("text", text)
+    return longest.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
