@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    bpe, collocations, decontaminate, language, nearest, periodic, quality, secret_scan, sharding, simhash, substrings, suffixes,
+    bpe, collocations, decontaminate, language, nearest, periodic, quality, quality_rules,
+    secret_scan, sharding, simhash, substrings, suffixes,
 )
 from starforge.session import materialize
 from starforge.sources.tables import read_table
@@ -113,6 +114,14 @@ def best_phrases(spark: SparkSession, root: str) -> DataFrame:
     return collocations.find_collocations(read_table(spark, root, "documents"))
 
 
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each document and whether quality rules keep it, with cutoffs learnt from the labels of each language."""
+    labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality_rules.judge_quality(read_table(spark, root, "documents"), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed"
+    )
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """How many repeating stretches each text has, its longest one, and digests of all and of the text without them.
 
