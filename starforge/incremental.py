@@ -1,169 +1,107 @@
-"""Incremental maintenance of the warehouse as new extract files arrive.
-
-Instead of reloading every file on every run, a run processes only the files
-it has not seen, recorded in a processed-files log:
-
-1. New lines are classified once and staged; their accepted rows are appended
-   to the bronze datasets, one ``run_id=<id>`` partition per run.
-2. New order lines are cleaned and appended to the silver sales lines.
-3. If only sales files arrived, the new lines are keyed against the current
-   dimensions and appended to the fact: work grows with the new data only.
-   If customer, product or ERP files arrived, the dimensions are rebuilt from
-   all their bronze rows (their gapless surrogate keys may shift) and the
-   fact is re-keyed from the stored silver lines.
-4. Last, the run's files are added to the log.
-
-The run id is derived from the set of new file names, so a run that stops
-before step 4 is redone by the next run into the same partitions: nothing is
-lost or counted twice.  If more files have arrived by then, the set and so the
-run id differ; readers count only runs whose files are in the log, so what the
-stopped run left behind is not read.
+"""Keeping silver and gold up to date as new extract files arrive, without loading the old ones again.
+
+A run takes the files that the bronze layer has not seen and
+
+1. adds their lines to the bronze tables,
+2. cleans new order lines and adds them to silver; the other silver tables, small beside them, are
+   cleaned anew if they got new rows,
+3. gives new customers and products numbers.  Numbers once given stay: they are kept by business key
+   and only added to, so fact lines never have to be keyed again,
+4. makes all of this count in one step.
+
+A run that stops before the last step leaves the warehouse as it was, and the next run does its work.
+The gold fact is a view of the silver lines and the numbered dimensions; a customer who arrives after
+their order lines therefore completes just those lines.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.loads import stage_lines
+from starforge import loads
+from starforge.functions.cleanse import match_key
+from starforge.operators.keys import number_rows
 from starforge.plans import gold, silver
-from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, GOLD_COLUMNS, ddl
-from starforge.sources import extracts
-from starforge.sources.tables import read_if_present, read_or_empty
+from starforge.schemas import BRONZE_TABLES, GOLD_COLUMNS
+from starforge.sources import bronze
+from starforge.sources.warehouse import Version, Warehouse, utc_now
 
 SALES = "crm_sales_details"
 REPORT_SCHEMA = "table_name string, new_files bigint, new_rows bigint, action string"
-_FILES_SCHEMA = "file_name string, run_id string"
-
-
-def _join(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])
-
-
-def _write_run(df: DataFrame, path: str, run_id: str) -> None:
-    (
-        df.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
-
-
-@dataclass
-class IncrementalWarehouse:
-    """Bronze, silver-sales and gold datasets maintained incrementally under ``root``."""
-
-    spark: SparkSession
-    root: str
-    #: The run in progress, whose rows count although its files are not logged yet.
-    run_id: str | None = None
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        counted = self.processed_files().select("run_id")
-        if self.run_id is not None:
-            counted = counted.unionAll(self.spark.createDataFrame([(self.run_id,)], "run_id string"))
-        return read_or_empty(self.spark, path, f"{schema}, run_id string").join(counted.distinct(), "run_id", "left_semi")
-
-    def processed_files(self) -> DataFrame:
-        return read_or_empty(self.spark, _join(self.root, "_files"), _FILES_SCHEMA)
-
-    def bronze(self, table: str) -> DataFrame:
-        return self._read(_join(self.root, "bronze", table), ddl(BRONZE_COLUMNS[table])).drop("run_id")
-
-    def silver_sales(self) -> DataFrame:
-        schema = "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, " \
-                 "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int"
-        return self._read(_join(self.root, "silver", SALES), schema)
-
-    def dimension(self, name: str) -> gold.Dimension | None:
-        df = read_if_present(self.spark, _join(self.root, "gold", name), ddl(GOLD_COLUMNS[name]))
-        return None if df is None else gold.Dimension(df, df.count())
-
-    def fact(self) -> DataFrame:
-        """The maintained sales fact (gold columns)."""
-        return self._read(_join(self.root, "gold", "fact_sales"), ddl(GOLD_COLUMNS["fact_sales"])).drop("run_id")
-
-
-def _run_id(new_files: DataFrame) -> str | None:
-    row = new_files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("file_name")).alias("h")).collect()[0]
-    return None if row["n"] == 0 else f"r{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def _rebuild_dimensions(wh: IncrementalWarehouse, as_of) -> tuple[gold.Dimension, gold.Dimension]:
-    b = {t: wh.bronze(t) for t in BRONZE_TABLES if t != SALES}
-    customers = gold.dim_customers(
-        silver.silver_customers(b["crm_cust_info"]),
-        silver.silver_demographics(b["erp_cust_az12"], as_of),
-        silver.silver_locations(b["erp_loc_a101"]),
-    )
-    products = gold.dim_products(silver.silver_products(b["crm_prd_info"]), silver.silver_categories(b["erp_px_cat_g1v2"]))
-    for name, dim in (("dim_customers", customers), ("dim_products", products)):
-        dim.df.select(*[F.col(c).cast(t) for c, t in GOLD_COLUMNS[name]]).write.mode("overwrite").parquet(
-            _join(wh.root, "gold", name)
-        )
-    return wh.dimension("dim_products"), wh.dimension("dim_customers")
-
-
-def _log_files(wh: IncrementalWarehouse, files: DataFrame) -> None:
-    """Make the run in progress count from now on."""
-    files.select("file_name", F.lit(wh.run_id).alias("run_id")).write.mode("append").parquet(_join(wh.root, "_files"))
-
-
-def _keyed(sales: DataFrame, products: gold.Dimension, customers: gold.Dimension) -> DataFrame:
-    joined = gold.sales_with_dimensions(sales, products, customers)
-    return joined.select(*gold.fact_columns(joined), "run_id")
-
-
-def incremental_refresh(wh: IncrementalWarehouse, lines: DataFrame, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
-    """Process the extract files not seen before; returns ``table_name, new_files, new_rows, action``."""
-    spark = wh.spark
-    seen = wh.processed_files().select("file_name").distinct()
-    new_lines = lines.join(seen, "file_name", "left_anti")
-    new_files = new_lines.select("file_name", extracts.table_of("file_name").alias("table_name")).distinct()
-    run_id = _run_id(new_files.select("file_name"))
-    if run_id is None:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    wh = replace(wh, run_id=run_id)
-    staged = stage_lines(new_lines)
-    arrived = {
-        r["table_name"]: (r["files"], r["rows"])
-        for r in staged.groupBy("table_name")
-        .agg(
-            F.count_distinct("file_name").alias("files"),
-            F.count_if(F.col("is_data") & F.col("reason").isNull()).alias("rows"),
-        )
-        .collect()
-    }
+#: Stored numbers: the ``place``-th dimension row of a business key has ``number``.
+NUMBER_COLUMNS = [("business_key", "string"), ("place", "bigint"), ("number", "bigint")]
+
+
+def _placed(rows: DataFrame, key: Column, others: list[str]) -> DataFrame:
+    """``rows`` with ``business_key`` and their ``place`` among the rows of the same key."""
+    ordered = number_rows(rows.withColumn("business_key", key.cast("string")), ["business_key", *others], "_n").df
+    firsts = ordered.groupBy(F.col("business_key").alias("_key")).agg(F.min("_n").alias("_first"))
+    joined = ordered.join(firsts, F.col("business_key").eqNullSafe(F.col("_key")))
+    return joined.withColumn("place", F.col("_n") - F.col("_first") + 1).drop("_key", "_first", "_n")
+
+
+def keep_numbers(rows: DataFrame, number: str, key: Column, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dimension ``rows`` with the numbers that their business keys have, and the numbers added to ``known``.
+
+    ``rows`` come with provisional numbers in the column ``number``.  Rows new to ``known`` get the
+    next free numbers in the order of their provisional ones.
+    """
+    others = [c for c in rows.columns if c != number]
+    placed = _placed(rows, key, others)
+    old = known.select(F.col("business_key").alias("_key"), F.col("place").alias("_place"), F.col("number").alias("_known"))
+    found = placed.join(old, F.col("business_key").eqNullSafe(F.col("_key")) & (F.col("place") == F.col("_place")), "left")
+    top = known.agg(F.coalesce(F.max("number"), F.lit(0)).alias("top")).first()["top"]
+    fresh = number_rows(found.where("_known IS NULL").select("business_key", "place", number), [number], "_n").df
+    added = fresh.select("business_key", "place", (F.col("_n") + top).alias("number"))
+    new = added.select(F.col("business_key").alias("_new_key"), F.col("place").alias("_new_place"), F.col("number").alias("_new"))
+    numbered = found.join(new, F.col("business_key").eqNullSafe(F.col("_new_key")) & (F.col("place") == F.col("_new_place")), "left")
+    return numbered.select(F.coalesce("_known", "_new").alias(number), *others), added
+
+
+def _stage_dimension(warehouse: Warehouse, view: str, rows: DataFrame, number: str, key: Column) -> list[Version]:
+    """Write a dimension that keeps its numbers, and the numbers that are new."""
+    stored, numbers = loads.NUMBERED[view], f"{view}_numbers"
+    known, versions = warehouse.spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in NUMBER_COLUMNS)), []
+    if warehouse.versions("gold", numbers):
+        known = warehouse.read("gold", numbers)
+    elif warehouse.versions("gold", stored):  # numbered by a full load; its numbers stay
+        given = _placed(warehouse.read("gold", stored), key, [c for c, _ in GOLD_COLUMNS[view] if c != number])
+        versions.append(warehouse.stage(given.withColumnRenamed(number, "number"), "gold", numbers, NUMBER_COLUMNS))
+        known = warehouse.read("gold", numbers, versions)
+    kept, added = keep_numbers(rows, number, key, known)
+    versions.append(warehouse.stage(added, "gold", numbers, NUMBER_COLUMNS, adds=True))
+    return [*versions, warehouse.stage(kept, "gold", stored, GOLD_COLUMNS[view])]
+
+
+def refresh_from_new_files(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
+    """Process the extract files that are not loaded yet; returns ``table_name, new_files, new_rows, action``.
+
+    ``action`` says whether the new rows were ``added`` to the silver table or it was ``cleaned`` anew.
+    Without new files there are no rows and nothing changes.
+    """
+    if not warehouse.layers_exist():
+        warehouse.create_layers()
+    new = loads.stage_new_files(warehouse, lines)
+    pending, stamp, report = list(new.values()), utc_now().replace(microsecond=0), []
+    plans = loads.silver_plans(as_of)
     for table in BRONZE_TABLES:
-        if table in arrived:
-            good = staged.where((F.col("table_name") == table) & F.col("is_data") & F.col("reason").isNull())
-            _write_run(extracts.parse_extract(good, table, keep_source=False), _join(wh.root, "bronze", table), run_id)
-
-    new_sales = wh.bronze(SALES).where(F.lit(False))
-    if SALES in arrived:
-        new_sales = wh._read(_join(wh.root, "bronze", SALES), ddl(BRONZE_COLUMNS[SALES])).where(F.col("run_id") == run_id)
-        _write_run(silver.silver_sales(new_sales.drop("run_id")), _join(wh.root, "silver", SALES), run_id)
-
-    products, customers = wh.dimension("dim_products"), wh.dimension("dim_customers")
-    dims_changed = any(t != SALES for t in arrived if t) or products is None or customers is None
-    fact_path = _join(wh.root, "gold", "fact_sales")
-    if dims_changed:
-        products, customers = _rebuild_dimensions(wh, as_of)
-        fact = _keyed(wh.silver_sales(), products, customers)
-        fact.write.mode("overwrite").partitionBy("run_id").parquet(fact_path)
-        action = "rebuilt"
-    else:
-        fact = _keyed(wh.silver_sales().where(F.col("run_id") == run_id), products, customers)
-        _write_run(fact.drop("run_id"), fact_path, run_id)
-        action = "appended"
-
-    _log_files(wh, new_files)
-    rows = [
-        (t, int(files), int(n), action if t == SALES or dims_changed else "appended")
-        for t, (files, n) in sorted(arrived.items(), key=lambda kv: str(kv[0]))
-        if t is not None
-    ]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        known = bool(warehouse.versions("silver", table))
+        if table not in new and known:
+            continue
+        adds = table == SALES and known
+        source = {table: bronze.rows_of(warehouse, new[table]) if adds else bronze.read_rows(warehouse, table, pending)}
+        pending.append(loads.stage_silver(warehouse, table, plans[table](source), stamp, adds))
+        if table in new:
+            report.append((table, new[table].counts["files"], new[table].counts["rows"], "added" if adds else "cleaned"))
+    if any(v.layer == "silver" and v.table != SALES for v in pending):
+        s = {t: warehouse.read("silver", t, pending) for t in BRONZE_TABLES}
+        customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        pending += _stage_dimension(warehouse, "dim_customers", customers.df, "customer_key", F.col("customer_id"))
+        pending += _stage_dimension(warehouse, "dim_products", products.df, "product_key", match_key("product_number"))
+    if pending:
+        warehouse.commit(pending, loads.new_run_id())
+    bronze.publish_views(warehouse)
+    loads.publish_gold_views(warehouse)
+    return warehouse.spark.createDataFrame(report, REPORT_SCHEMA)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import match_key
-from starforge.operators.history import version_at
+from starforge.operators.history import versions_at
 from starforge.operators.joins import find_orphans
-from starforge.plans import gold, quality, reports, silver
+from starforge.plans import audits, gold, quality, reports, silver
 from starforge.schemas import BRONZE_TABLES
 from starforge.sources import extracts
 from starforge.sources.tables import read_table
@@ -195,15 +195,26 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_column_profile({t: _read(spark, root, t) for t in BRONZE_TABLES})
 
 
-def sales_with_product_version_at_order(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines with the product version valid on their order date."""
-    sales = silver_sales(spark, root).select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales")
+def _sales_with_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned order lines with ``product`` (compared product number) and the array ``versions`` valid on the order date."""
+    sales = silver_sales(spark, root).withColumn("product", match_key("sls_prd_key"))
     versions = silver_products(spark, root).select(
-        "prd_id", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt", match_key("prd_key").alias("_vk")
+        match_key("prd_key").alias("product"), "prd_id", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt"
+    )
+    return versions_at(sales, versions, "product", "sls_order_dt", "prd_start_dt", "prd_end_dt")
+
+
+def sales_with_product_version_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with the product versions valid on their order date."""
+    lines = _sales_with_versions(spark, root).select(
+        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", F.explode_outer("versions").alias("v")
     )
-    sales = sales.withColumn("_sk", match_key("sls_prd_key"))
-    joined = version_at(sales, versions, sales["_sk"], versions["_vk"], "sls_order_dt", "prd_start_dt", "prd_end_dt")
-    return joined.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "prd_id", "cat_id", "prd_cost")
+    return lines.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "v.prd_id", "v.cat_id", "v.prd_cost")
+
+
+def product_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, cost and margin per product, each line costed with the version valid on its order date."""
+    return reports.product_margin(_sales_with_versions(spark, root))
 
 
 def products_without_category(spark: SparkSession, root: str) -> DataFrame:
@@ -500,3 +511,40 @@ def product_category_changes(spark: SparkSession, root: str) -> DataFrame:
 def customer_age_bands(spark: SparkSession, root: str) -> DataFrame:
     """Customers, fact lines and sales per age band at the run date."""
     return reports.customer_age_bands(*_star(spark, root), AS_OF)
+
+
+def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a customer as a version with its validity period."""
+    return silver.customer_versions(_read(spark, root, "crm_cust_info"))
+
+
+def sales_by_arrival_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of each order month by the month in which their files arrived, with running totals."""
+    parsed = extracts.parse_extract(_read(spark, root, "extract_lines"), "crm_sales_details", keep_source=True, keep_received=True)
+    return reports.sales_by_arrival_month(silver.silver_sales(parsed, keep=["received_at"]))
+
+
+def customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-order month still buy in later months."""
+    return reports.customer_retention_by_cohort(silver_sales(spark, root), build_dim_customers(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in the same orders, and how much more often than chance."""
+    return reports.products_bought_together(silver_sales(spark, root), build_dim_products(spark, root))
+
+
+def sales_reconciliation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered, cleaned and reported sales of each order month side by side."""
+    _, products, customers = _star(spark, root)
+    return reports.sales_reconciliation_by_month(_read(spark, root, "crm_sales_details"), products, customers)
+
+
+def silver_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written and rejected by each run and table, beside those of the last successful run."""
+    return audits.load_history(_read(spark, root, "load_audit"))
+
+
+def load_attempt_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each attempt of a run finished, how long it took and where it failed."""
+    return audits.load_attempts(_read(spark, root, "load_audit"))

@@ -1,95 +1,137 @@
-"""Load jobs: raw extract lines to bronze, bronze to silver, and the whole warehouse refresh.
-
-Every table is fully refreshed (see :class:`starforge.sources.warehouse.Warehouse`),
-so a rerun replaces rows instead of appending them.  Tables load in a fixed
-order; the first failure is recorded in the load report, later tables keep
-their previous rows, and the job raises.  Each finished table is committed
-on its own, so after a stop a rerun completes the warehouse exactly as one
-uninterrupted run would.
+"""Load jobs: extract files to bronze, bronze to silver, and the whole warehouse refresh.
+
+Every table is fully refreshed (see :class:`starforge.sources.warehouse.Warehouse`), so a rerun
+replaces rows instead of appending them; :func:`add_new_files` adds only files that are not loaded
+yet.  Tables load in a fixed order; at the first failure the warehouse's log keeps the error, later
+tables keep their previous rows, and the job raises.  Each finished table is committed on its own, so
+after a stop a rerun completes the warehouse exactly as one uninterrupted run would.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import stamp_load_time
 from starforge.plans import gold, silver
-from starforge.session import materialize
-from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, GOLD_COLUMNS, LOAD_STAMP_COLUMN, SILVER_COLUMNS
-from starforge.sources import extracts
+from starforge.schemas import BRONZE_TABLES, GOLD_COLUMNS, LOAD_STAMP_COLUMN, SILVER_COLUMNS
+from starforge.sources import bronze, extracts
+from starforge.sources.csv_files import read_file_lines
 from starforge.sources.tables import read_table
-from starforge.sources.warehouse import Warehouse, default_root
-
-QUARANTINE_TABLE = "extract_quarantine"
+from starforge.sources.warehouse import Version, Warehouse, default_root, utc_now
 
 BRONZE_REPORT_SCHEMA = "table_name string, status string, rows_loaded bigint, rows_rejected bigint, seconds double"
+FILES_REPORT_SCHEMA = "table_name string, status string, file_count bigint, rows_loaded bigint, rows_rejected bigint"
+ADDED_REPORT_SCHEMA = (
+    "table_name string, files_before bigint, files_added bigint, rows_before bigint, rows_added bigint, rows_after bigint, rejects_added bigint"
+)
 SILVER_REPORT_SCHEMA = "table_name string, status string, rows_written bigint, seconds double"
 REFRESH_SCHEMA = "layer string, table_name string, row_count bigint"
+#: Files that lie in no extract folder, found by the last load from files.
+OTHER_FILES = "other_files"
 
 
 class LoadError(RuntimeError):
-    """A table failed to load; the report row of that table says 'failed'."""
+    """A table failed to load; the warehouse's log says which, when and why."""
+
 
+def new_run_id() -> int:
+    """A number for a run that grows with time."""
+    return time.time_ns() // 1_000
 
-def _run_id() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+def load_tables(warehouse: Warehouse, layer: str, stages: Mapping[str, Callable[[], Version]], run_id: int) -> dict[str, Version]:
+    """Write and commit tables one after the other; the first failure is logged and ends the run."""
+    done = {}
+    for table, stage in stages.items():
+        started = utc_now()
+        try:
+            done[table] = stage()
+            warehouse.commit([done[table]], run_id)
+        except Exception as error:
+            warehouse.log_failure(layer, table, run_id, started, error)
+            raise LoadError(f"{layer} load of {table} failed: {error}") from error
+    return done
 
 
-def _write_report(warehouse: Warehouse, name: str, rows: list[tuple], schema: str, run_id: str) -> DataFrame:
-    report = warehouse.spark.createDataFrame(rows, schema)
-    warehouse.append_audit(name, report.withColumn("run_id", F.lit(run_id)))
-    return report
+def _load_bronze(warehouse: Warehouse, lines: DataFrame, run_id: int | None) -> dict[str, Version]:
+    stages = {t: lambda t=t: bronze.stage_table(warehouse, lines, t) for t in BRONZE_TABLES}
+    try:
+        return load_tables(warehouse, "bronze", stages, run_id or new_run_id())
+    finally:
+        if warehouse.layers_exist():
+            bronze.publish_views(warehouse)
 
 
-def stage_lines(lines: DataFrame) -> DataFrame:
-    """Classify every extract line once and stage the result partitioned by bronze table.
+def load_bronze(warehouse: Warehouse, lines: DataFrame, run_id: int | None = None) -> DataFrame:
+    """Refresh the six bronze tables, and with them the quarantine, from all extract lines.
 
-    Each bronze table and the quarantine then read only their own rows
-    (partition pruning) instead of scanning all raw lines again.
+    Returns the load report ``table_name, status, rows_loaded, rows_rejected, seconds``.
     """
-    classified = extracts.classify_lines(lines).select(
-        "file_name", "received_at", "line_no", "line", "is_data", "reason", "table_name"
-    )
-    return materialize(classified, "extract_lines", partition_by=["table_name"])
+    done = _load_bronze(warehouse, lines, run_id)
+    rows = [(t, "ok", v.counts["rows"], v.counts["rejected"], v.seconds) for t, v in done.items()]
+    return warehouse.spark.createDataFrame(rows, BRONZE_REPORT_SCHEMA)
 
 
-def load_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Refresh the six bronze tables and the quarantine from all extract lines.
+def load_bronze_from_files(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Refresh the six bronze tables from the CSV files below ``folder``.
 
-    The lines are classified and staged once; the quarantine and each table
-    read the staged rows.  Returns the load report ``table_name, status,
-    rows_loaded, rows_rejected, seconds``; it is also appended to the
-    warehouse audit.
+    Files are told apart by their place below ``folder``, such as ``source_crm/cust_info/a.csv``.
+    Those in no extract folder are not loaded but listed in the table ``other_files`` of the bronze
+    layer.  Returns ``table_name, status, file_count, rows_loaded, rows_rejected``; empty files do
+    not count.
     """
-    run_id = _run_id()
-    staged = stage_lines(lines)
-    rejected_obs = Observation(f"rejected_{run_id}")
-    quarantine = staged.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "table_name", "line", "reason"
-    ).observe(
-        rejected_obs,
-        *[F.count_if(F.col("table_name") == F.lit(t)).alias(t) for t in BRONZE_TABLES],
-    )
-    warehouse.full_refresh(quarantine, "bronze", QUARANTINE_TABLE)
-    rejected = rejected_obs.get
-    rows: list[tuple] = []
+    lines = read_file_lines(warehouse.spark, folder)
+    done = _load_bronze(warehouse, lines, None)
+    other = lines.where((F.col("line_no") == 1) & extracts.table_of("file_name").isNull())
+    warehouse.full_refresh(other.select("file_name", "received_at"), "bronze", OTHER_FILES)
+    rows = [(t, "ok", v.counts["files"], v.counts["rows"], v.counts["rejected"]) for t, v in done.items()]
+    return warehouse.spark.createDataFrame(rows, FILES_REPORT_SCHEMA)
+
+
+def stage_new_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, Version]:
+    """Write the lines of files that are not loaded yet, for each bronze table that has any; nothing counts yet."""
+    found = {}
     for table in BRONZE_TABLES:
-        start = time.monotonic()
-        try:
-            good = staged.where((F.col("table_name") == table) & F.col("is_data") & F.col("reason").isNull())
-            parsed = extracts.parse_extract(good, table, keep_source=False)
-            n = warehouse.full_refresh(parsed, "bronze", table, BRONZE_COLUMNS[table])
-        except Exception as exc:
-            rows.append((table, "failed", 0, int(rejected[table]), time.monotonic() - start))
-            _write_report(warehouse, "bronze_load_report", rows, BRONZE_REPORT_SCHEMA, run_id)
-            raise LoadError(f"bronze load of {table} failed: {exc}") from exc
-        rows.append((table, "ok", n, int(rejected[table]), time.monotonic() - start))
-    return _write_report(warehouse, "bronze_load_report", rows, BRONZE_REPORT_SCHEMA, run_id)
+        if not warehouse.versions("bronze", bronze.stored_table(table)):
+            warehouse.declare_table("bronze", bronze.stored_table(table), bronze.stored_columns(table))
+        loaded = bronze.read_lines(warehouse, table, bronze.HEADER).select("file_name")
+        version = bronze.stage_table(warehouse, lines.join(loaded, "file_name", "left_anti"), table, adds=True)
+        if version.counts["files"]:
+            found[table] = version
+    return found
+
+
+def add_new_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Add the extract files that are not loaded yet to the bronze tables and the quarantine.
+
+    A file counts as loaded by its name.  All tables change in one step, so a run that stops partway
+    leaves no file lost or counted twice.  Returns the files, rows and rejects of each table before
+    and after.
+    """
+    versions = {t: warehouse.versions("bronze", bronze.stored_table(t)) for t in BRONZE_TABLES}
+    rows_before = {t: sum(v.counts["rows"] for v in found) for t, found in versions.items()}
+    files_before = {t: bronze.read_lines(warehouse, t, bronze.HEADER).count() if found else 0 for t, found in versions.items()}
+    added = stage_new_files(warehouse, lines)
+    if added:
+        warehouse.commit(list(added.values()), new_run_id())
+    if warehouse.layers_exist():
+        bronze.publish_views(warehouse)
+    rows = []
+    for table in BRONZE_TABLES:
+        new = added[table].counts if table in added else {"files": 0, "rows": 0, "rejected": 0}
+        rows.append((table, files_before[table], new["files"], rows_before[table], new["rows"], rows_before[table] + new["rows"], new["rejected"]))
+    return warehouse.spark.createDataFrame(rows, ADDED_REPORT_SCHEMA)
+
+
+def load_history(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's own log of loads, with the columns of :mod:`starforge.plans.audits`."""
+    names = {bronze.stored_table(t): t for t in BRONZE_TABLES}
+    logged = warehouse.load_history().where(F.col("layer").isin("bronze", "silver"))
+    return logged.replace(names, subset="table_name")
 
 
 SilverPlan = Callable[[Mapping[str, DataFrame]], DataFrame]
@@ -107,28 +149,23 @@ def silver_plans(as_of) -> dict[str, SilverPlan]:
     }
 
 
-def load_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as_of=silver.DEFAULT_AS_OF) -> DataFrame:
+def stage_silver(warehouse: Warehouse, table: str, rows: DataFrame, stamp, adds: bool = False) -> Version:
+    """Write cleaned rows of a silver table with their load time."""
+    columns = SILVER_COLUMNS[table] + [(LOAD_STAMP_COLUMN, "timestamp_ntz")]
+    return warehouse.stage(stamp_load_time(rows, stamp, LOAD_STAMP_COLUMN), "silver", table, columns, adds)
+
+
+def load_silver(warehouse: Warehouse, bronze_rows: Mapping[str, DataFrame], as_of=silver.DEFAULT_AS_OF, run_id: int | None = None) -> DataFrame:
     """Refresh the six silver tables from bronze, each row stamped with one load time per run.
 
-    Then the gold views are published anew, so they show the loaded rows.  Returns the report ``table_name, status, rows_written, seconds``.
+    Then the gold views are published anew, so they show the loaded rows.  Returns the report
+    ``table_name, status, rows_written, seconds``.
     """
-    run_id = _run_id()
-    stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    rows: list[tuple] = []
-    for table, plan in silver_plans(as_of).items():
-        start = time.monotonic()
-        columns = SILVER_COLUMNS[table] + [(LOAD_STAMP_COLUMN, "timestamp_ntz")]
-        try:
-            df = stamp_load_time(plan(bronze), stamp, LOAD_STAMP_COLUMN)
-            n = warehouse.full_refresh(df, "silver", table, columns)
-        except Exception as exc:
-            rows.append((table, "failed", 0, time.monotonic() - start))
-            _write_report(warehouse, "silver_load_report", rows, SILVER_REPORT_SCHEMA, run_id)
-            raise LoadError(f"silver load of {table} failed: {exc}") from exc
-        rows.append((table, "ok", n, time.monotonic() - start))
-    report = _write_report(warehouse, "silver_load_report", rows, SILVER_REPORT_SCHEMA, run_id)
+    stamp = utc_now().replace(microsecond=0)
+    stages = {t: lambda t=t, plan=plan: stage_silver(warehouse, t, plan(bronze_rows), stamp) for t, plan in silver_plans(as_of).items()}
+    done = load_tables(warehouse, "silver", stages, run_id or new_run_id())
     publish_gold(warehouse)
-    return report
+    return warehouse.spark.createDataFrame([(t, "ok", v.counts["rows"], v.seconds) for t, v in done.items()], SILVER_REPORT_SCHEMA)
 
 
 #: Stored dimensions, numbered at each silver load, and the gold views over them.
@@ -187,9 +224,10 @@ def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAU
     """
     if not warehouse.layers_exist():
         warehouse.create_layers()
-    bronze_report = load_bronze(warehouse, lines).collect()
-    bronze = {t: warehouse.read("bronze", t) for t in BRONZE_TABLES}
-    silver_report = load_silver(warehouse, bronze, as_of).collect()
+    run_id = new_run_id()
+    bronze_report = load_bronze(warehouse, lines, run_id).collect()
+    bronze_rows = {t: bronze.read_rows(warehouse, t) for t in BRONZE_TABLES}
+    silver_report = load_silver(warehouse, bronze_rows, as_of, run_id).collect()
     rows = [("bronze", r["table_name"], r["rows_loaded"]) for r in bronze_report]
     rows += [("silver", r["table_name"], r["rows_written"]) for r in silver_report]
     rows += [("gold", v, warehouse.spark.table(warehouse.qualified("gold", v)).count()) for v in GOLD_VIEWS]
@@ -200,28 +238,29 @@ def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAU
 
 
 def attach_warehouse(warehouse: Warehouse) -> Warehouse:
-    """Rebuild the catalog of a stored warehouse in this session, gold views included."""
+    """Rebuild the catalog of a stored warehouse in this session, bronze and gold views included."""
     warehouse.attach()
+    bronze.publish_views(warehouse)
     if all(warehouse.spark.catalog.tableExists(warehouse.qualified("gold", t)) for t in NUMBERED.values()):
         publish_gold_views(warehouse)
     return warehouse
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
+def session_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse in the session's warehouse folder."""
     return attach_warehouse(Warehouse(spark, default_root(spark)))
 
 
 def load_bronze_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the bronze layer of the session's warehouse from ``<root>/extract_lines``."""
-    return load_bronze(_warehouse(spark), read_table(spark, root, "extract_lines"))
+    return load_bronze(session_warehouse(spark), read_table(spark, root, "extract_lines"))
 
 
 def load_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the silver layer of the session's warehouse from the bronze tables under ``root``."""
-    bronze = {t: read_table(spark, root, t) for t in BRONZE_TABLES}
-    return load_silver(_warehouse(spark), bronze)
+    return load_silver(session_warehouse(spark), {t: read_table(spark, root, t) for t in BRONZE_TABLES})
 
 
 def refresh_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the session's whole warehouse from ``<root>/extract_lines``."""
-    return refresh_warehouse(_warehouse(spark), read_table(spark, root, "extract_lines"))
+    return refresh_warehouse(session_warehouse(spark), read_table(spark, root, "extract_lines"))

@@ -1,4 +1,4 @@
-"""Type-2 validity history: rebuilding periods and point-in-time lookups."""
+"""Type-2 validity history: rebuilding periods, carrying values forward and point-in-time lookups."""
 
 from __future__ import annotations
 
@@ -78,27 +78,71 @@ def close_validity(
     return joined.select(*df.columns, F.date_sub(F.to_date(next_start), 1).alias(end))
 
 
-def version_at(
-    facts: DataFrame,
-    versions: DataFrame,
-    fact_key: Column,
-    version_key: Column,
-    at: str,
-    valid_from: str,
-    valid_to: str,
+def carry_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Attach to each fact every version whose period holds the fact's date.
-
-    A version holds date ``d`` when ``valid_from <= d`` and (``valid_to`` is
-    NULL or ``d <= valid_to``).  Facts with no matching version, or a NULL
-    date, keep one row with NULL version columns.  This is an equi-join on
-    the entity key plus a range condition, so Spark keeps it a hash or
-    sort-merge join on the key (never a cross join); the range test runs as
-    the join's residual condition.
+    """``df`` with ``name``: the last ``value`` that is not NULL among earlier rows of the same keys.
+
+    Rows of one key are ordered by ``order`` (ascending, NULLs first; NULL is a key like any other).
+    A key may hold any share of the rows: they are range-partitioned on keys and order and staged,
+    each partition looks back over its own rows, and what the earlier partitions carry on is taken
+    from a table of one row a partition.
     """
-    cond = (
-        (fact_key == version_key)
-        & (versions[valid_from] <= facts[at])
-        & (versions[valid_to].isNull() | (facts[at] <= versions[valid_to]))
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordering = [F.col(c).asc_nulls_first() for c in (*keys, *order)] + [F.col("_tb")]
+    held = F.when(value.isNotNull(), F.struct(F.struct(*keys).alias("key"), value.alias("value")))
+    staged = materialize(
+        df.withColumn("_held", held)
+        .withColumn("_tb", F.monotonically_increasing_id())
+        .repartitionByRange(n, *ordering)
+        .sortWithinPartitions(*ordering)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "carried",
     )
-    return facts.join(versions, cond, "left")
+    lasts = staged.where("_held IS NOT NULL").groupBy("_pid").agg(F.max_by("_held", "_pos").alias("_last"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row a partition, whatever the number of rows
+    partitions = spark.range(n).select(F.col("id").cast("int").alias("_pid")).join(lasts, "_pid", "left")
+    carried = materialize(partitions.select("_pid", F.last("_last", ignorenulls=True).over(before).alias("_carried")), "carried_on")
+    within = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    found = staged.withColumn("_seen", F.last("_held", ignorenulls=True).over(within)).join(F.broadcast(carried), "_pid", "left")
+    latest = F.coalesce("_seen", "_carried")
+    return found.select(*df.columns, F.when(latest["key"] == F.struct(*keys), latest["value"]).alias(name))
+
+
+def states_over_time(versions: DataFrame, key: str, valid_from: str, valid_to: str) -> DataFrame:
+    """``key``, ``since`` and ``versions``: which versions hold from ``since`` until the key's next row.
+
+    A version holds from ``valid_from`` to ``valid_to``, both included; NULL as end means open, and
+    without a start it never holds.  Repeated versions are listed each time.
+    """
+    bounds = F.array(F.col(valid_from), F.date_add(valid_to, 1))
+    changes = versions.where(F.col(valid_from).isNotNull()).select(F.col(key).alias("_k"), F.explode(bounds).alias("since"))
+    changes = changes.where("since IS NOT NULL AND _k IS NOT NULL").distinct()
+    holds = (F.col("_k") == F.col(key)) & (F.col(valid_from) <= F.col("since")) & (F.col(valid_to).isNull() | (F.col("since") <= F.col(valid_to)))
+    active = F.collect_list(F.when(F.col(key).isNotNull(), F.struct(*versions.columns)))
+    return changes.join(versions, holds, "left").groupBy(F.col("_k").alias(key), "since").agg(active.alias("versions"))
+
+
+def versions_at(facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, valid_to: str) -> DataFrame:
+    """``facts`` with ``versions``: an array of all versions of their ``key`` that hold on the date ``at``.
+
+    The array is NULL or empty if none does.  Facts and versions share the column ``key``.  Each date
+    of a key is looked up once, in one ordered pass over dates and versions, so neither a key with
+    many facts nor one with many versions makes pairs of them.
+    """
+    dates = facts.select(key, F.col(at).alias("since")).where(F.col(key).isNotNull() & F.col("since").isNotNull()).distinct()
+    states = states_over_time(versions, key, valid_from, valid_to)
+    # on the same day the versions come first
+    events = states.select(key, "since", F.lit(0).alias("_event"), "versions").unionByName(
+        dates.withColumn("_event", F.lit(1)), allowMissingColumns=True)
+    looked_up = carry_forward(events, [key], ["since", "_event"], F.col("versions"), "_found").where("_event = 1")
+    found = looked_up.where(F.size("_found") > 0).select(F.col(key).alias("_k"), F.col("since").alias("_at"), F.col("_found").alias("versions"))
+    return facts.join(found, (facts[key] == found["_k"]) & (facts[at] == found["_at"]), "left").drop("_k", "_at")

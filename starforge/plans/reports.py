@@ -10,11 +10,13 @@ are combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import match_key
+from starforge.operators.joins import left_lookup
 from starforge.plans.gold import Dimension, sales_with_dimensions
+from starforge.plans.silver import silver_sales
 from starforge.session import materialize
 
 
@@ -244,3 +246,100 @@ def customer_age_bands(sales: DataFrame, products: Dimension, customers: Dimensi
     return people.join(bought, "age_band", "left").select(
         "age_band", "customers", F.coalesce("fact_lines", F.lit(0)).cast("long").alias("fact_lines"), "total_sales"
     )
+
+
+def product_margin(lines: DataFrame) -> DataFrame:
+    """Lines, sales, cost and margin per product number; ``lines`` carry ``product`` and the ``versions`` of their date.
+
+    Of several versions the latest start counts, then the largest id, then the largest cost.  Lines
+    without a version, an amount or a quantity are counted but not costed.
+    """
+    ranked = F.array_max(F.transform("versions", lambda v: F.struct(v["prd_start_dt"], v["prd_id"], v["prd_cost"])))
+    costed = lines.select("product", "sls_sales", "sls_quantity", ranked.alias("v")).withColumn(
+        "costed", F.col("v").isNotNull() & F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull())
+    amount = lambda c: F.sum(F.when(F.col("costed"), c)).cast("long")
+    totals = costed.groupBy(F.col("product").alias("product_number")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if("costed").alias("costed_lines"),
+        amount(F.col("sls_sales").cast("long")).alias("total_sales"),
+        amount(F.col("sls_quantity").cast("long") * F.col("v.prd_cost")).alias("total_cost"),
+    )
+    margin = F.col("total_sales") - F.col("total_cost")
+    return totals.withColumn("margin", margin).withColumn("margin_share", F.when(F.col("total_sales") != 0, F.col("margin") / F.col("total_sales")))
+
+
+def sales_by_arrival_month(sales: DataFrame) -> DataFrame:
+    """Lines and sales per order month and month of arrival, and all that had arrived by then.
+
+    ``sales`` are cleaned order lines with ``received_at``.  The running totals are taken over the
+    monthly totals, never over lines.
+    """
+    monthly = sales.groupBy(F.trunc("sls_order_dt", "month").alias("order_month"), F.trunc("received_at", "month").alias("received_month")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("sls_sales").cast("long").alias("total_sales"))
+    so_far = Window.partitionBy("order_month").orderBy("received_month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("known_lines", F.sum("line_count").over(so_far)).withColumn("known_sales", F.sum("total_sales").over(so_far))
+
+
+def customer_retention_by_cohort(sales: DataFrame, customers: Dimension) -> DataFrame:
+    """Customers by the month of their first order, and how many of them bought in each later month.
+
+    A customer is a customer id, however many dimension rows it has.  Months without purchases give
+    no row.
+    """
+    dated = sales.where(F.col("sls_order_dt").isNotNull()).select("sls_cust_id", F.trunc("sls_order_dt", "month").alias("month")).distinct()
+    known = customers.df.select("customer_id").distinct()
+    months = dated.join(known, dated["sls_cust_id"] == known["customer_id"], "left_semi")
+    # a customer now has a row a month at most
+    cohort = F.min("month").over(Window.partitionBy("sls_cust_id"))
+    active = months.withColumn("cohort_month", cohort).groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+def products_bought_together(sales: DataFrame, products: Dimension) -> DataFrame:
+    """Pairs of products that share an order: in how many, in how many each of them is, and the lift.
+
+    A lift above 1 means more often than chance.  Order and product numbers are compared ignoring case
+    and trailing spaces, and a product counts once in an order.  Every pair counts, rare ones too.  The
+    pairs come from a join of the orders with themselves, which Spark splits where an order is large.
+    """
+    found = left_lookup(sales.where(F.col("sls_ord_num").isNotNull()), products.df, match_key("sls_prd_key"), match_key(F.col("product_number")), ["product_key", "product_number"])
+    baskets = materialize(
+        found.where(F.col("product_key").isNotNull()).select(match_key("sls_ord_num").alias("order"), match_key("product_number").alias("product")).distinct(),
+        "baskets",
+    )
+    orders = baskets.select("order").distinct().count()
+    per_product = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    one = baskets.select("order", F.col("product").alias("product_a"))
+    other = baskets.select("order", F.col("product").alias("product_b"))
+    pairs = one.join(other, "order").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
+    for side in ("a", "b"):
+        pairs = pairs.join(per_product.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("order_count") * F.lit(float(orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "order_count", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def sales_reconciliation_by_month(crm_sales_details: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+    """Per order month: lines and amounts as delivered, as cleaned and as the fact reports them.
+
+    Lines without an order date are a group of their own.  The fact has more lines than the source
+    where a line matches several dimension rows.
+    """
+    month = F.trunc("sls_order_dt", "month").alias("order_month")
+    sales = silver_sales(crm_sales_details, keep=[F.col("sls_sales").alias("delivered")])
+    source = sales.groupBy(month).agg(
+        F.count(F.lit(1)).alias("source_lines"),
+        F.sum("delivered").cast("long").alias("source_amount"),
+        F.sum("sls_sales").cast("long").alias("silver_amount"),
+        F.count_if(~F.col("delivered").eqNullSafe(F.col("sls_sales"))).alias("repaired_lines"),
+    )
+    lines = sales_with_dimensions(sales, products, customers, ["product_key"], ["customer_key"])
+    fact = lines.groupBy(month.alias("fact_month")).agg(
+        F.count(F.lit(1)).alias("fact_lines"),
+        F.sum("sls_sales").cast("long").alias("fact_amount"),
+        F.count_if(F.col("product_key").isNull()).alias("lines_without_product"),
+        F.count_if(F.col("customer_key").isNull()).alias("lines_without_customer"),
+    )
+    return source.join(fact, F.col("order_month").eqNullSafe(F.col("fact_month"))).drop("fact_month")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import (
@@ -86,6 +86,26 @@ def silver_customers(crm_cust_info: DataFrame, as_written: bool = True) -> DataF
     return clean_customer_columns(latest_customers(crm_cust_info), as_written)
 
 
+def customer_versions(crm_cust_info: DataFrame) -> DataFrame:
+    """Every change of a customer as a version with ``valid_from`` and ``valid_to``.
+
+    Of several records of one customer and day, the one counts that :func:`silver_customers` would
+    take; records without a date count only for customers who have no others.  Neighbouring records
+    that are equal once cleaned make one version, which lasts until the day before the next one;
+    the last version stays open.  Repeated rows change nothing.
+    """
+    dated = drop_null_keys(crm_cust_info, ["cst_idd"]).withColumn("_day", F.col("cst_create_date"))
+    daily = latest_per_key(dated, ["cst_idd", "_day"], "cst_create_date", CUSTOMER_TIEBREAK)
+    cleaned = clean_customer_columns(daily).withColumnRenamed("cst_create_date", "valid_from")
+    # a customer now has a row a day at most, however many records were delivered
+    customer = Window.partitionBy("cst_idd")
+    counted = cleaned.withColumn("_last", F.max("valid_from").over(customer)).where("valid_from IS NOT NULL OR _last IS NULL")
+    by_day = customer.orderBy("valid_from")
+    record = F.struct(*CUSTOMER_TIEBREAK)
+    changed = counted.withColumn("_before", F.lag(record).over(by_day)).where(~F.col("_before").eqNullSafe(record))
+    return changed.select("cst_idd", *CUSTOMER_TIEBREAK, "valid_from", F.date_sub(F.lead("valid_from").over(by_day), 1).alias("valid_to"))
+
+
 def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     """Product versions with split key, default cost, decoded line and rebuilt validity.
 

@@ -21,6 +21,9 @@ the per-file reports aggregate once by file name.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,6 +178,27 @@ def parse_extract(lines: DataFrame, table: str, keep_source: bool = True, keep_r
     return out
 
 
+def of_table(table: str) -> Column:
+    """Whether a line's file lies in the extract folder of ``table``."""
+    return F.col("file_name").startswith(F.lit(EXTRACT_BY_TABLE[table].prefix))
+
+
+def classified_fields(lines: DataFrame, table: str) -> DataFrame:
+    """Header and data lines read as lines of ``table``, with their typed fields and reject reason.
+
+    Returns the columns of ``lines``, ``reason`` (NULL for lines that parse and for headers) and the
+    declared columns.  Only lines without a reason hold a row.  Each line is split once.
+    """
+    spec = EXTRACT_BY_TABLE[table]
+    data = lines.where((F.col("line_no") == 1) | (F.trim(line_text(F.col("line"))) != F.lit("")))
+    split = data.withColumn("_f", _fields(line_text(F.col("line"))))
+    raw = [F.try_element_at(F.col("_f"), F.lit(i + 1)) for i in range(spec.field_count)]
+    ok = reduce(and_, (field_ok(r, dtype) for r, (_, dtype) in zip(raw, spec.columns, strict=True)))
+    reason = F.when(F.size("_f") != spec.field_count, F.lit(FIELD_COUNT)).when(~ok, F.lit(BAD_VALUE))
+    typed = [field_value(r, dtype).cast(dtype).alias(name) for r, (name, dtype) in zip(raw, spec.columns, strict=True)]
+    return split.select(*lines.columns, F.when(F.col("line_no") != 1, reason).alias("reason"), *typed)
+
+
 def _typed_positions() -> list[tuple[int, str]]:
     """Distinct (field position, type) pairs that some extract folder must validate."""
     return sorted({(i, dtype) for spec in EXTRACT_FOLDERS for i, (_, dtype) in enumerate(spec.columns) if dtype != "string"})

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from starforge.sources import csv_files, extracts
 
 # Invented customer and location lines, including the odd cases the parser handles.
@@ -37,7 +39,7 @@ def _as_extract_lines(spark, file_name, lines, crlf=False):
 
 def test_csv_read_matches_line_parser(spark, scratch_dir):
     _write(scratch_dir, "cust.csv", CUSTOMER_LINES)
-    got = csv_files.read_extract(spark, os.path.join(scratch_dir, "cust.csv"), "crm_cust_info").drop("file_name")
+    got = csv_files.read_extract(spark, os.path.join(scratch_dir, "cust.csv"), "crm_cust_info").drop("file_name", "line_no")
     lines = _as_extract_lines(spark, "source_crm/cust_info/c.csv", CUSTOMER_LINES)
     want = extracts.parse_extract(lines, "crm_cust_info", keep_source=False)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
@@ -51,4 +53,26 @@ def test_csv_read_with_crlf_and_field_counts(spark, scratch_dir):
     assert all(r["file_name"].endswith("loc.csv") for r in got.collect())
     lines = _as_extract_lines(spark, "source_erp/loc_a101/l.csv", LOCATION_LINES, crlf=True)
     want = extracts.parse_extract(lines, "erp_loc_a101", keep_source=False)
-    assert sorted(map(tuple, got.drop("file_name").collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.drop("file_name", "line_no").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lines_keep_their_numbers_in_split_files(spark, scratch_dir):
+    """A file of many parts, of which each task reads some; the lines say their own numbers."""
+    os.makedirs(os.path.join(scratch_dir, "in", "deep"))
+    for name, count in (("a.csv", 5_000), ("deep/b.csv", 3), ("deep/empty.csv", 0)):
+        with open(os.path.join(scratch_dir, "in", name), "w", encoding="utf-8") as f:
+            f.writelines(f"{n}{' é' * (n % 7)}\n" for n in range(1, count + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = csv_files.read_file_lines(spark, os.path.join(scratch_dir, "in")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert all(int(r["line"].split(" ")[0]) == r["line_no"] for r in lines)
+    assert sorted((r["file_name"], r["line_no"]) for r in lines) == [("a.csv", n) for n in range(1, 5_001)] + [("deep/b.csv", n) for n in (1, 2, 3)]
+
+
+def test_failing_read_names_the_line(spark, scratch_dir):
+    _write(scratch_dir, "loc.csv", LOCATION_LINES)
+    with pytest.raises(Exception, match="malformed line 4 of loc.csv"):
+        csv_files.read_extract(spark, os.path.join(scratch_dir, "loc.csv"), "erp_loc_a101", mode="fail").collect()
