@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starforge import loads
 from starforge.functions.cleanse import match_key
-from starforge.operators.keys import number_rows
+from starforge.operators.keys import assign_surrogate_key
 from starforge.plans import gold, silver
 from starforge.schemas import BRONZE_TABLES, GOLD_COLUMNS
 from starforge.sources import bronze
@@ -35,7 +35,7 @@ NUMBER_COLUMNS = [("business_key", "string"), ("place", "bigint"), ("number", "b
 
 def _placed(rows: DataFrame, key: Column, others: list[str]) -> DataFrame:
     """``rows`` with ``business_key`` and their ``place`` among the rows of the same key."""
-    ordered = number_rows(rows.withColumn("business_key", key.cast("string")), ["business_key", *others], "_n").df
+    ordered = assign_surrogate_key(rows.withColumn("business_key", key.cast("string")), ["business_key", *others], "_n")
     firsts = ordered.groupBy(F.col("business_key").alias("_key")).agg(F.min("_n").alias("_first"))
     joined = ordered.join(firsts, F.col("business_key").eqNullSafe(F.col("_key")))
     return joined.withColumn("place", F.col("_n") - F.col("_first") + 1).drop("_key", "_first", "_n")
@@ -52,7 +52,7 @@ def keep_numbers(rows: DataFrame, number: str, key: Column, known: DataFrame) ->
     old = known.select(F.col("business_key").alias("_key"), F.col("place").alias("_place"), F.col("number").alias("_known"))
     found = placed.join(old, F.col("business_key").eqNullSafe(F.col("_key")) & (F.col("place") == F.col("_place")), "left")
     top = known.agg(F.coalesce(F.max("number"), F.lit(0)).alias("top")).first()["top"]
-    fresh = number_rows(found.where("_known IS NULL").select("business_key", "place", number), [number], "_n").df
+    fresh = assign_surrogate_key(found.where("_known IS NULL").select("business_key", "place", number), [number], "_n")
     added = fresh.select("business_key", "place", (F.col("_n") + top).alias("number"))
     new = added.select(F.col("business_key").alias("_new_key"), F.col("place").alias("_new_place"), F.col("number").alias("_new"))
     numbered = found.join(new, F.col("business_key").eqNullSafe(F.col("_new_key")) & (F.col("place") == F.col("_new_place")), "left")

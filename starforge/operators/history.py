@@ -124,11 +124,11 @@ def states_over_time(versions: DataFrame, key: str, valid_from: str, valid_to: s
     without a start it never holds.  Repeated versions are listed each time.
     """
     bounds = F.array(F.col(valid_from), F.date_add(valid_to, 1))
-    changes = versions.where(F.col(valid_from).isNotNull()).select(F.col(key).alias("_k"), F.explode(bounds).alias("since"))
-    changes = changes.where("since IS NOT NULL AND _k IS NOT NULL").distinct()
-    holds = (F.col("_k") == F.col(key)) & (F.col(valid_from) <= F.col("since")) & (F.col(valid_to).isNull() | (F.col("since") <= F.col(valid_to)))
+    changes = versions.where(F.col(valid_from).isNotNull()).select(F.col(key).alias("_k"), F.explode(bounds).alias("_since"))
+    changes = changes.where("_since IS NOT NULL AND _k IS NOT NULL").distinct()
+    holds = (F.col("_k") == F.col(key)) & (F.col(valid_from) <= F.col("_since")) & (F.col(valid_to).isNull() | (F.col("_since") <= F.col(valid_to)))
     active = F.collect_list(F.when(F.col(key).isNotNull(), F.struct(*versions.columns)))
-    return changes.join(versions, holds, "left").groupBy(F.col("_k").alias(key), "since").agg(active.alias("versions"))
+    return changes.join(versions, holds, "left").groupBy(F.col("_k").alias(key), F.col("_since").alias("since")).agg(active.alias("versions"))
 
 
 def versions_at(facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, valid_to: str) -> DataFrame:

@@ -13,14 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.cleanse import current_rows, match_key, prefer_source
+from starforge.functions.cleanse import conform_columns, current_rows, match_key, prefer_source
 from starforge.operators.joins import left_lookup
 from starforge.operators.keys import NumberedRows, number_rows
 from starforge.schemas import GOLD_COLUMNS, column_names
 
 DIM_CUSTOMER_COLUMNS = column_names(GOLD_COLUMNS["dim_customers"])
 DIM_PRODUCT_COLUMNS = column_names(GOLD_COLUMNS["dim_products"])
-FACT_COLUMNS = column_names(GOLD_COLUMNS["fact_sales"])
 
 
 @dataclass(frozen=True)
@@ -137,19 +136,18 @@ def sales_with_dimensions(
     )
 
 
-def fact_columns(df: DataFrame) -> list:
-    """Fact columns from joined sales rows."""
-    return [
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("product_key"),
-        F.col("customer_key"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    ]
+#: Columns of cleaned order lines with dimension keys, and what the fact calls them.
+FACT_NAMES = {
+    "sls_ord_num": "order_number",
+    "product_key": "product_key",
+    "customer_key": "customer_key",
+    "sls_order_dt": "order_date",
+    "sls_ship_dt": "shipping_date",
+    "sls_due_dt": "due_date",
+    "sls_sales": "sales_amount",
+    "sls_quantity": "quantity",
+    "sls_price": "price",
+}
 
 
 def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
@@ -157,5 +155,4 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> D
 
     The current product is used whatever the order date.
     """
-    joined = sales_with_dimensions(sales, products, customers)
-    return joined.select(*fact_columns(joined))
+    return conform_columns(sales_with_dimensions(sales, products, customers), FACT_NAMES)

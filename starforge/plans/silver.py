@@ -20,7 +20,6 @@ from starforge.functions.cleanse import (
     GENDER_SYNONYMS,
     MARITAL_STATUS_CODES,
     PRODUCT_LINE_CODES,
-    category_id_of,
     decode_codes,
     decode_rules,
     derived_price,
@@ -31,8 +30,8 @@ from starforge.functions.cleanse import (
     normalize_open_domain,
     normalize_synonyms,
     null_future_dates,
-    product_number_of,
     repaired_amount,
+    split_composite_key,
     strip_prefix,
     strip_separator,
     timestamp_to_date,
@@ -120,10 +119,10 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
         order=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"],
         end="_end",
     )
-    return versions.select(
+    return split_composite_key(versions, "prd_key").select(
         "prd_id",
-        category_id_of("prd_key").alias("cat_id"),
-        product_number_of("prd_key").alias("prd_key"),
+        "cat_id",
+        "prd_key",
         "prd_nm",
         fill_missing("prd_cost", 0).cast("int").alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),

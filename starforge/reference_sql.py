@@ -24,10 +24,6 @@ def _path(name: str) -> Path | None:
     return None
 
 
-def has_reference_sql(name: str) -> bool:
-    return _path(name) is not None
-
-
 def expand_includes(text: str) -> str:
     """``text`` with every ``{{name}}`` replaced by that query's SQL (comments dropped)."""
 
