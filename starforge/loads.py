@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import stamp_load_time
 from starforge.plans import gold, silver
-from starforge.schemas import BRONZE_TABLES, GOLD_COLUMNS, LOAD_STAMP_COLUMN, SILVER_COLUMNS
+from starforge.schemas import BRONZE_TABLES, GOLD_COLUMNS, GOLD_DESCRIPTIONS, LOAD_STAMP_COLUMN, SILVER_COLUMNS
 from starforge.sources import bronze, extracts
 from starforge.sources.csv_files import read_file_lines
 from starforge.sources.tables import read_table
@@ -214,7 +214,18 @@ def publish_gold(warehouse: Warehouse) -> None:
 def publish_gold_views(warehouse: Warehouse) -> None:
     """Create or replace the gold views over the stored tables."""
     for name, query in gold_view_sql(warehouse).items():
-        warehouse.publish_view("gold", name, query)
+        warehouse.publish_view("gold", name, query, GOLD_DESCRIPTIONS.get(name))
+
+
+CATALOG_SCHEMA = (
+    "view_name string, column_name string, position int, data_type string, description string, row_count bigint, null_count bigint"
+)
+
+
+def gold_data_catalog(warehouse: Warehouse) -> DataFrame:
+    """Type, meaning and fill of each column of the published gold views, as the catalog describes them."""
+    rows = [row for view in GOLD_VIEWS for row in warehouse.describe_view("gold", view)]
+    return warehouse.spark.createDataFrame(rows, CATALOG_SCHEMA)
 
 
 def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
@@ -264,3 +275,10 @@ def load_silver_job(spark: SparkSession, root: str) -> DataFrame:
 def refresh_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the session's whole warehouse from ``<root>/extract_lines``."""
     return refresh_warehouse(session_warehouse(spark), read_table(spark, root, "extract_lines"))
+
+
+def gold_data_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the session's warehouse from the bronze tables under ``root`` and describe its gold views."""
+    warehouse = session_warehouse(spark)
+    load_silver(warehouse, {t: read_table(spark, root, t) for t in BRONZE_TABLES})
+    return gold_data_catalog(warehouse)

@@ -133,6 +133,47 @@ GOLD_COLUMNS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+#: What each gold column holds; published with the views.
+GOLD_DESCRIPTIONS: dict[str, dict[str, str]] = {
+    "dim_customers": {
+        "customer_key": "Number that identifies the row; the fact refers to it",
+        "customer_id": "Id of the customer in the CRM",
+        "customer_number": "Customer number that CRM and ERP share, letters and digits",
+        "first_name": "Given name",
+        "last_name": "Family name",
+        "country": "Country of residence by the ERP, such as Germany; n/a if it is blank there",
+        "marital_status": "Single or Married; n/a if unknown",
+        "gender": "Female or Male, from the CRM and else from the ERP; n/a if unknown",
+        "birthdate": "Date of birth; empty if unknown or in the future",
+        "create_date": "Day on which the CRM created the customer's newest record",
+    },
+    "dim_products": {
+        "product_key": "Number that identifies the row; the fact refers to it",
+        "product_id": "Id of the current product version in the CRM",
+        "product_number": "Product number that order lines use",
+        "product_name": "Name with type, colour or size",
+        "category_id": "Id of the product's category in the ERP",
+        "category": "Broad group of products, such as Bikes",
+        "subcategory": "Narrower group within the category",
+        "maintenance_required": "Whether the product needs maintenance (Yes or No)",
+        "cost": "Cost of one unit in whole currency units; 0 if unknown",
+        "product_line": "Product line, such as Road or Mountain; n/a if unknown",
+        "start_date": "First day of the current version",
+    },
+    "fact_sales": {
+        "order_number": "Number of the order; its lines share it",
+        "product_key": "The product, by its row in dim_products; empty if unknown",
+        "customer_key": "The customer, by their row in dim_customers; empty if unknown",
+        "order_date": "Day of the order",
+        "shipping_date": "Day on which the order was shipped",
+        "due_date": "Day by which payment is due",
+        "sales_amount": "Amount of the line in whole currency units",
+        "quantity": "Units ordered",
+        "price": "Price of one unit in whole currency units",
+    },
+}
+
+
 def ddl(columns: list[tuple[str, str]]) -> str:
     """Spark DDL string for a column list, e.g. ``"a bigint, b string"``."""
     return ", ".join(f"{name} {dtype}" for name, dtype in columns)
