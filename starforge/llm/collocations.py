@@ -32,7 +32,7 @@ AHEAD = 2
 FURTHER = 8
 #: Bytes of text that are cut into words together, and words that are counted together.
 TEXT_BYTES = 200_000
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 700_000
 OUT_ROWS = 50_000
 #: Bits of each filter of word pairs; a fuller filter only lets more phrases be counted.
 FILTER_BITS = 1 << 25
