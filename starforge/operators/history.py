@@ -131,15 +131,22 @@ def states_over_time(versions: DataFrame, key: str, valid_from: str, valid_to: s
     return changes.join(versions, holds, "left").groupBy(F.col("_k").alias(key), F.col("_since").alias("since")).agg(active.alias("versions"))
 
 
-def versions_at(facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, valid_to: str) -> DataFrame:
+def versions_at(facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, valid_to: str, few: int = 64) -> DataFrame:
     """``facts`` with ``versions``: an array of all versions of their ``key`` that hold on the date ``at``.
 
-    The array is NULL or empty if none does.  Facts and versions share the column ``key``.  Each date
-    of a key is looked up once, in one ordered pass over dates and versions, so neither a key with
-    many facts nor one with many versions makes pairs of them.
+    The array is NULL if none does.  Facts and versions share the column ``key``.  While no key has
+    more than ``few`` changes, each fact is compared with the changes of its key, which needs no
+    shuffle of the facts if the versions are few in all.  Beyond that, each date of a key is looked
+    up once, in one ordered pass over dates and changes, so the work stays in proportion to both.
     """
+    states = materialize(states_over_time(versions, key, valid_from, valid_to), "states")
+    changes = states.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if (changes or 0) <= few:
+        until = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
+        spans = states.select(F.col(key).alias("_k"), F.col("since").alias("_since"), until.alias("_until"), "versions").where(F.size("versions") > 0)
+        holds = (facts[key] == F.col("_k")) & (facts[at] >= F.col("_since")) & (F.col("_until").isNull() | (facts[at] < F.col("_until")))
+        return facts.join(spans, holds, "left").drop("_k", "_since", "_until")
     dates = facts.select(key, F.col(at).alias("since")).where(F.col(key).isNotNull() & F.col("since").isNotNull()).distinct()
-    states = states_over_time(versions, key, valid_from, valid_to)
     # on the same day the versions come first
     events = states.select(key, "since", F.lit(0).alias("_event"), "versions").unionByName(
         dates.withColumn("_event", F.lit(1)), allowMissingColumns=True)

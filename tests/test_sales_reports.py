@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from starforge.operators.history import carry_forward, versions_at
 from starforge.plans import audits, reports, silver
 from starforge.plans.changes import changed_rows
@@ -35,11 +37,12 @@ def test_values_carry_over_partition_borders(spark):
         assert rows(carry_forward(df.repartition(5), ["k"], ["n"], df["v"], "before", partitions)) == sorted(want, key=str)
 
 
-def test_versions_on_a_date(spark):
+@pytest.mark.parametrize("few", [0, 64])
+def test_versions_on_a_date(spark, few):
     versions = [("p", 1, D(2024, 1, 1), D(2024, 1, 9)), ("p", 2, D(2024, 1, 10), None), ("p", 3, D(2024, 1, 5), D(2024, 1, 5)), ("p", 4, D(2024, 1, 10), D(2024, 1, 9)),
                 ("q", 5, None, None), (None, 6, D(2024, 1, 1), None)]
     facts = [("p", D(2023, 12, 31)), ("p", D(2024, 1, 5)), ("p", D(2024, 1, 9)), ("p", D(2025, 1, 1)), ("p", D(2025, 1, 1)), ("p", None), ("q", D(2024, 1, 1)), (None, D(2024, 1, 1))]
-    found = versions_at(spark.createDataFrame(facts, "k string, at date"), spark.createDataFrame(versions, "k string, id int, since date, until date"), "k", "at", "since", "until")
+    found = versions_at(spark.createDataFrame(facts, "k string, at date"), spark.createDataFrame(versions, "k string, id int, since date, until date"), "k", "at", "since", "until", few)
     got = sorted(((r["k"], r["at"], sorted(v["id"] for v in r["versions"] or [])) for r in found.collect()), key=str)
     assert got == sorted([("p", D(2023, 12, 31), []), ("p", D(2024, 1, 5), [1, 3]), ("p", D(2024, 1, 9), [1]), ("p", D(2025, 1, 1), [2]), ("p", D(2025, 1, 1), [2]),
                           ("p", None, []), ("q", D(2024, 1, 1), []), (None, D(2024, 1, 1), [])], key=str)
