@@ -24,7 +24,8 @@ from starforge.functions.cleanse import match_key
 from starforge.operators.keys import assign_surrogate_key
 from starforge.plans import gold, silver
 from starforge.schemas import BRONZE_TABLES, GOLD_COLUMNS
-from starforge.sources import bronze
+from starforge.session import materialize
+from starforge.sources import bronze, extracts
 from starforge.sources.warehouse import Version, Warehouse, utc_now
 
 SALES = "crm_sales_details"
@@ -74,6 +75,27 @@ def _stage_dimension(warehouse: Warehouse, view: str, rows: DataFrame, number: s
     return [*versions, warehouse.stage(kept, "gold", stored, GOLD_COLUMNS[view])]
 
 
+def _stage_dimensions(warehouse: Warehouse, pending: list[Version]) -> list[Version]:
+    """Both dimensions over the silver tables as they will be."""
+    s = {t: warehouse.read("silver", t, pending) for t in BRONZE_TABLES}
+    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return [
+        *_stage_dimension(warehouse, "dim_customers", customers.df, "customer_key", F.col("customer_id")),
+        *_stage_dimension(warehouse, "dim_products", products.df, "product_key", match_key("product_number")),
+    ]
+
+
+def _commit(warehouse: Warehouse, pending: list[Version]) -> None:
+    """Make everything count in one step, dimensions included if their silver tables changed."""
+    if any(v.layer == "silver" and v.table != SALES for v in pending):
+        pending = pending + _stage_dimensions(warehouse, pending)
+    if pending:
+        warehouse.commit(pending, loads.new_run_id())
+    bronze.publish_views(warehouse)
+    loads.publish_gold_views(warehouse)
+
+
 def refresh_from_new_files(warehouse: Warehouse, lines: DataFrame, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
     """Process the extract files that are not loaded yet; returns ``table_name, new_files, new_rows, action``.
 
@@ -94,14 +116,37 @@ def refresh_from_new_files(warehouse: Warehouse, lines: DataFrame, as_of=silver.
         pending.append(loads.stage_silver(warehouse, table, plans[table](source), stamp, adds))
         if table in new:
             report.append((table, new[table].counts["files"], new[table].counts["rows"], "added" if adds else "cleaned"))
-    if any(v.layer == "silver" and v.table != SALES for v in pending):
-        s = {t: warehouse.read("silver", t, pending) for t in BRONZE_TABLES}
-        customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-        products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-        pending += _stage_dimension(warehouse, "dim_customers", customers.df, "customer_key", F.col("customer_id"))
-        pending += _stage_dimension(warehouse, "dim_products", products.df, "product_key", match_key("product_number"))
-    if pending:
-        warehouse.commit(pending, loads.new_run_id())
-    bronze.publish_views(warehouse)
-    loads.publish_gold_views(warehouse)
+    _commit(warehouse, pending)
     return warehouse.spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+WITHDRAWN_SCHEMA = (
+    "table_name string, files_withdrawn bigint, rows_before bigint, rows_removed bigint, rows_after bigint, rejects_removed bigint, silver_rows bigint"
+)
+
+
+def withdraw_files(warehouse: Warehouse, files: DataFrame, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
+    """Take files back out of a loaded warehouse, such as those that were delivered twice.
+
+    Every bronze row and rejected line that came from them goes, equal rows of other files stay, and
+    the silver tables are cleaned anew from what is left.  All of it counts in one step.  The files are
+    listed in the bronze table ``withdrawn_files`` and later loads of new files pass them over.
+    Files that are not loaded change nothing.  Returns one row for each bronze table.
+    """
+    files = materialize(files.select("file_name").distinct(), "withdrawn")
+    plans, stamp = loads.silver_plans(as_of), utc_now().replace(microsecond=0)
+    pending, report = [], []
+    for table in BRONZE_TABLES:
+        before = sum(v.counts["rows"] for v in warehouse.versions("bronze", bronze.stored_table(table)))
+        version, gone = bronze.stage_without(warehouse, table, files)
+        silver_rows = sum(v.counts["rows"] for v in warehouse.versions("silver", table))
+        if version:
+            cleaned = loads.stage_silver(warehouse, table, plans[table]({table: bronze.read_rows(warehouse, table, [version])}), stamp)
+            listed = files.where(extracts.of_table(table)).withColumn("table_name", F.lit(table))
+            listed = listed.join(bronze.read_lines(warehouse, table, bronze.HEADER), "file_name", "left_semi")
+            pending += [version, cleaned, warehouse.stage(listed, "bronze", bronze.WITHDRAWN_FILES, adds=True)]
+            silver_rows = cleaned.counts["rows"]
+        removed = gone.get(bronze.ROW, 0)
+        report.append((table, gone.get(bronze.HEADER, 0), before, removed, before - removed, gone.get(bronze.REJECTED, 0), silver_rows))
+    _commit(warehouse, pending)
+    return warehouse.spark.createDataFrame(report, WITHDRAWN_SCHEMA)

@@ -98,8 +98,8 @@ def stage_new_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, Version
     for table in BRONZE_TABLES:
         if not warehouse.versions("bronze", bronze.stored_table(table)):
             warehouse.declare_table("bronze", bronze.stored_table(table), bronze.stored_columns(table))
-        loaded = bronze.read_lines(warehouse, table, bronze.HEADER).select("file_name")
-        version = bronze.stage_table(warehouse, lines.join(loaded, "file_name", "left_anti"), table, adds=True)
+        new = lines.join(bronze.seen_files(warehouse, table), "file_name", "left_anti")
+        version = bronze.stage_table(warehouse, new, table, adds=True)
         if version.counts["files"]:
             found[table] = version
     return found
