@@ -95,9 +95,12 @@ def load_bronze_from_files(warehouse: Warehouse, folder: str) -> DataFrame:
 def stage_new_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, Version]:
     """Write the lines of files that are not loaded yet, for each bronze table that has any; nothing counts yet."""
     found = {}
+    delivered = {r[0] for r in lines.where("line_no = 1").select(extracts.table_of("file_name")).distinct().collect()}
     for table in BRONZE_TABLES:
         if not warehouse.versions("bronze", bronze.stored_table(table)):
             warehouse.declare_table("bronze", bronze.stored_table(table), bronze.stored_columns(table))
+        if table not in delivered:
+            continue
         new = lines.join(bronze.seen_files(warehouse, table), "file_name", "left_anti")
         version = bronze.stage_table(warehouse, new, table, adds=True)
         if version.counts["files"]:
@@ -105,6 +108,16 @@ def stage_new_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, Version
     return found
 
 
+def load_new_files(warehouse: Warehouse, lines: DataFrame) -> dict[str, Version]:
+    """Add the files that are not loaded yet to all bronze tables in one step; returns what each table got."""
+    added = stage_new_files(warehouse, lines)
+    if added:
+        warehouse.commit(list(added.values()), new_run_id())
+    if warehouse.layers_exist():
+        bronze.publish_views(warehouse)
+    return added
+
+
 def add_new_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add the extract files that are not loaded yet to the bronze tables and the quarantine.
 
@@ -115,11 +128,7 @@ def add_new_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     versions = {t: warehouse.versions("bronze", bronze.stored_table(t)) for t in BRONZE_TABLES}
     rows_before = {t: sum(v.counts["rows"] for v in found) for t, found in versions.items()}
     files_before = {t: bronze.read_lines(warehouse, t, bronze.HEADER).count() if found else 0 for t, found in versions.items()}
-    added = stage_new_files(warehouse, lines)
-    if added:
-        warehouse.commit(list(added.values()), new_run_id())
-    if warehouse.layers_exist():
-        bronze.publish_views(warehouse)
+    added = load_new_files(warehouse, lines)
     rows = []
     for table in BRONZE_TABLES:
         new = added[table].counts if table in added else {"files": 0, "rows": 0, "rejected": 0}

@@ -7,11 +7,16 @@ progress in a checkpoint folder and writes through ``foreachBatch`` in an
 idempotent way, so a restart after a stop replays the last unfinished batch
 without losing or duplicating rows:
 
-* appends go to a ``batch_id=<n>`` partition that is overwritten as a whole
-  (dynamic partition overwrite), so a replayed batch replaces its own output;
-* upserts append the rows that a batch changed in the same way, and readers
-  take the newest row of each key, so no batch touches what others wrote.
-
+* new files go to the warehouse's bronze layer, the one that full loads write;
+  a batch counts for all tables in one step, and a replay passes over files
+  that are already there;
+* totals and newest records are merged into a warehouse table by their key
+  (:mod:`starforge.sources.upserts`);
+* cleaned sales lines go to a ``batch_id=<n>`` partition that is overwritten as
+  a whole (dynamic partition overwrite), so a replayed batch replaces its own
+  output.
+
+Tables that have grown by many small batches are rewritten as one version.
 Parsing, quarantine and cleaning reuse the batch rules of
 :mod:`starforge.sources.extracts` and :mod:`starforge.plans.silver`.
 """
@@ -22,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge import loads
 from starforge.plans import silver
-from starforge.schemas import BRONZE_COLUMNS, BRONZE_TABLES, ddl
-from starforge.sources import extracts
+from starforge.sources import bronze, extracts
 from starforge.sources.tables import read_or_empty
+from starforge.sources.upserts import UpsertTable
+from starforge.sources.warehouse import Warehouse
 
 EXTRACT_LINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string"
 BATCH_COLUMN = "batch_id"
@@ -68,62 +75,50 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_or_empty(spark, path, f"{schema}, {BATCH_COLUMN} bigint").drop(BATCH_COLUMN)
 
 
-def read_newest(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
-    """The newest row of each ``key`` among the batches that :func:`write_batch` wrote to ``path``.
-
-    A batch holds at most one row for a key.  NULL is a key like any other.
-    """
-    rows = read_or_empty(spark, path, f"{schema}, {BATCH_COLUMN} bigint")
-    others = [c for c in rows.columns if c not in (key, BATCH_COLUMN)]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*others), BATCH_COLUMN).alias("_row")).select(key, "_row.*")
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
+def _start_upserts(
+    changes: DataFrame, table: UpsertTable, warehouse: Warehouse, checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    """Merge the rows that each batch of a streaming aggregation changed into ``table``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge(warehouse, batch, batch_id)
+
+    warehouse.attach()
+    table.create(warehouse, changes.schema)
+    return _start(changes, handle, checkpoint, trigger, mode="update")
+
+
 # ------------------------------------------------------------------ bronze
 
 
-def start_bronze_append(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each arriving extract file to its bronze table and quarantine its bad lines.
+def start_bronze_append(lines: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add each arriving extract file to its bronze table in ``warehouse``, and its bad lines to the quarantine.
 
-    Output folders: ``<out_dir>/<bronze table>`` and ``<out_dir>/quarantine``.
+    The tables are those of :func:`starforge.loads.load_bronze`, so a warehouse can be loaded in
+    full first and then fed by the stream.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(extracts.quarantine_lines(batch), _join(out_dir, "quarantine"), batch_id)
-            for table in BRONZE_TABLES:
-                write_batch(extracts.parse_extract(batch, table), _join(out_dir, table), batch_id)
+            for table in loads.load_new_files(warehouse, batch):
+                bronze.merge_versions(warehouse, table)
         finally:
             batch.unpersist()
 
+    warehouse.attach()
     return _start(lines, handle, checkpoint, trigger)
 
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, table_name string, line string, reason string"
 
 
-def bronze_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows loaded and lines rejected per bronze table, over everything the stream has written."""
-    rejected = read_batches(spark, _join(out_dir, "quarantine"), QUARANTINE_SCHEMA).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_rejected")
-    )
-    loaded = None
-    for table in BRONZE_TABLES:
-        schema = "file_name string, line_no bigint, " + ddl(BRONZE_COLUMNS[table])
-        n = read_batches(spark, _join(out_dir, table), schema).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        n = n.select(F.lit(table).alias("table_name"), "rows_loaded")
-        loaded = n if loaded is None else loaded.unionByName(n)
-    return loaded.join(rejected, "table_name", "left").select(
-        "table_name", "rows_loaded", F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected")
-    )
-
-
 # ------------------------------------------------------------------ sales
 
 
@@ -157,51 +152,36 @@ def start_sales_to_silver(lines: DataFrame, out_dir: str, checkpoint: str, trigg
     return _start(lines, handle, checkpoint, trigger)
 
 
-DAILY_TOTALS_SCHEMA = "order_date date, line_count bigint, total_sales bigint"
+DAILY_TOTALS = UpsertTable("silver", "daily_sales_totals", "order_date")
 
 
-def start_daily_sales_totals(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running per-day line counts and sales totals in ``<out_dir>/daily_sales_totals``.
+def start_daily_sales_totals(lines: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running per-day line counts and sales totals in the silver table ``daily_sales_totals``.
 
     A streaming aggregation keeps one state row per order date (no
     watermark, so a line however late still updates its own day).  Each
-    batch writes only the days it changed; :func:`daily_sales_totals` reads the
-    newest totals of each day.
+    batch replaces only the days it changed.
     """
     sales = lines.where(F.col("file_name").startswith("source_crm/sales_details/"))
     cleaned = silver.silver_sales(extracts.parse_extract(sales, "crm_sales_details"))
     totals = cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("sls_sales").cast("long").alias("total_sales")
     )
-    path = _join(out_dir, "daily_sales_totals")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-
-    return _start(totals, handle, checkpoint, trigger, mode="update")
-
-
-def daily_sales_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current per-day totals table written by :func:`start_daily_sales_totals`."""
-    return read_newest(spark, _join(out_dir, "daily_sales_totals"), DAILY_TOTALS_SCHEMA, "order_date")
+    return _start_upserts(totals, DAILY_TOTALS, warehouse, checkpoint, trigger)
 
 
 # ------------------------------------------------------------------ customers
 
-CUSTOMER_LATEST_SCHEMA = (
-    "cst_idd bigint, cst_key string, cst_firstname string, cst_lastname string, "
-    "cst_marital_status string, cst_gndr string, cst_create_date date"
-)
+CUSTOMER_LATEST = UpsertTable("silver", "customer_latest", "cst_idd")
 
 
-def start_customer_latest(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the newest cleaned record per customer id into ``<out_dir>/customer_latest``.
+def start_customer_latest(lines: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge the newest cleaned record per customer id into the silver table ``customer_latest``.
 
     The newest record wins by create date (NULL loses), then the later file
     (arrival time, then name), then the larger line number.  A streaming
     aggregation keeps the current winner per id as a ``max`` over a struct;
-    each batch writes only the ids whose winner changed, and
-    :func:`customer_latest` reads the newest row of each id.
+    each batch replaces only the ids whose winner changed.
     """
     customers = lines.where(F.col("file_name").startswith("source_crm/cust_info/"))
     with_arrival = extracts.parse_extract(customers, "crm_cust_info", keep_received=True)
@@ -222,14 +202,4 @@ def start_customer_latest(lines: DataFrame, out_dir: str, checkpoint: str, trigg
         )
         .select("cst_idd", *[F.col("_w._rec").getField(c).alias(c) for c in record_cols])
     )
-    path = _join(out_dir, "customer_latest")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(silver.clean_customer_columns(batch, as_written=True), path, batch_id)
-
-    return _start(winners, handle, checkpoint, trigger, mode="update")
-
-
-def customer_latest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current customer table written by :func:`start_customer_latest`."""
-    return read_newest(spark, _join(out_dir, "customer_latest"), CUSTOMER_LATEST_SCHEMA, "cst_idd")
+    return _start_upserts(silver.clean_customer_columns(winners, as_written=True), CUSTOMER_LATEST, warehouse, checkpoint, trigger)

@@ -9,6 +9,7 @@ checkpoint.
 from __future__ import annotations
 
 import os
+import zlib
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from folders import data_dir
 from starforge.plans import silver
-from starforge.sources import extracts
+from starforge.schemas import BRONZE_TABLES
+from starforge.sources import bronze, extracts
 from starforge.sources.tables import read_table
+from starforge.sources.warehouse import Warehouse
 from starforge.streaming import extract_stream as S
 
 
@@ -36,18 +39,27 @@ def _deliver_in_two_parts(spark, landing):
     return lines, deliver
 
 
-def _run_twice(spark, scratch_dir, start):
+def _run_twice(spark, scratch_dir, start, files=3):
     landing, out, cp = (os.path.join(scratch_dir, p) for p in ("landing", "out", "cp"))
     lines, deliver = _deliver_in_two_parts(spark, landing)
     deliver(True)
-    stream = S.read_extract_files(spark, landing, files_per_trigger=3, extra_columns="delivery int")
+    stream = S.read_extract_files(spark, landing, files_per_trigger=files, extra_columns="delivery int")
     start(stream, out, cp).awaitTermination()
     deliver(False)
-    stream = S.read_extract_files(spark, landing, files_per_trigger=3, extra_columns="delivery int")
+    stream = S.read_extract_files(spark, landing, files_per_trigger=files, extra_columns="delivery int")
     start(stream, out, cp).awaitTermination()
     return lines, out
 
 
+def _feed_twice(spark, scratch_dir, start, files=3):
+    """Run a stream that feeds a warehouse, which merges versions early, in two parts; the second in a new object."""
+    made = lambda: Warehouse(spark, os.path.join(scratch_dir, "wh"), f"s{zlib.crc32(scratch_dir.encode())}", merge_after=2)
+    lines, _ = _run_twice(spark, scratch_dir, lambda stream, _, cp: start(stream, made(), cp), files)
+    warehouse = made()
+    warehouse.attach()
+    return lines, warehouse
+
+
 def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -62,8 +74,8 @@ def test_sales_stream_restart(spark, scratch_dir):
 
 
 def test_daily_totals_stream_restart(spark, scratch_dir):
-    lines, out = _run_twice(spark, scratch_dir, S.start_daily_sales_totals)
-    got = S.daily_sales_totals(spark, out)
+    lines, warehouse = _feed_twice(spark, scratch_dir, S.start_daily_sales_totals)
+    got = spark.table(warehouse.qualified("silver", "daily_sales_totals"))
     cleaned = silver.silver_sales(extracts.parse_extract(lines, "crm_sales_details"))
     want = cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("sls_sales").cast("long").alias("total_sales")
@@ -73,8 +85,8 @@ def test_daily_totals_stream_restart(spark, scratch_dir):
 
 
 def test_customer_latest_stream_restart(spark, scratch_dir):
-    lines, out = _run_twice(spark, scratch_dir, S.start_customer_latest)
-    got = S.customer_latest(spark, out)
+    lines, warehouse = _feed_twice(spark, scratch_dir, S.start_customer_latest)
+    got = spark.table(warehouse.qualified("silver", "customer_latest"))
     parsed = extracts.parse_extract(lines, "crm_cust_info", keep_received=True).where(F.col("cst_idd").isNotNull())
     w = Window.partitionBy("cst_idd").orderBy(
         F.col("cst_create_date").desc_nulls_last(), F.col("received_at").desc(), F.col("file_name").desc(), F.col("line_no").desc()
@@ -84,37 +96,51 @@ def test_customer_latest_stream_restart(spark, scratch_dir):
 
 
 def test_bronze_stream_restart(spark, scratch_dir):
-    lines, out = _run_twice(spark, scratch_dir, S.start_bronze_append)
-    got = {r["table_name"]: (r["rows_loaded"], r["rows_rejected"]) for r in S.bronze_counts(spark, out).collect()}
+    lines, warehouse = _feed_twice(spark, scratch_dir, S.start_bronze_append, files=5)
+    got = {r["table_name"]: (r["rows_loaded"], r["rows_rejected"]) for r in bronze.count_lines(warehouse).collect()}
     rejected = {r[0]: r[1] for r in extracts.quarantine_lines(lines).groupBy("table_name").count().collect()}
+    assert set(got) == set(BRONZE_TABLES)
     for table, (loaded, rej) in got.items():
-        assert loaded == extracts.parse_extract(lines, table).count()
+        want = extracts.parse_extract(lines, table).drop("file_name", "line_no")
+        _same(spark.table(warehouse.qualified("bronze", table)), want)
+        assert loaded == want.count()
         assert rej == rejected.get(table, 0)
+        assert len(warehouse.versions("bronze", bronze.stored_table(table))) <= 3
 
 
-def test_totals_survive_a_stop_inside_a_batch(spark, scratch_dir, monkeypatch):
-    landing, out, cp = (os.path.join(scratch_dir, p) for p in ("landing", "out", "cp"))
+@pytest.mark.parametrize("written", [False, True])
+def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, scratch_dir, monkeypatch, written):
+    """Made-up stop in the second batch, just before or after the warehouse counts its rows."""
+    landing, cp = (os.path.join(scratch_dir, p) for p in ("landing", "cp"))
     lines, deliver = _deliver_in_two_parts(spark, landing)
-    write, written = S.write_batch, []
-
-    def stop_in_second_batch(df, path, batch_id):
-        written.append(batch_id)
-        write(df.limit(1) if len(written) == 2 else df, path, batch_id)
-        if len(written) == 2:
-            raise RuntimeError("made-up stop for the test, with a part of the batch written")
-
-    def run():
-        stream = S.read_extract_files(spark, landing, files_per_trigger=8, extra_columns="delivery int")
-        S.start_daily_sales_totals(stream, out, cp).awaitTermination()
+    commit, added, stopped = Warehouse.commit, [], []
+    name = f"s{zlib.crc32(scratch_dir.encode())}"
+
+    def run(start, folder):
+        stream = S.read_extract_files(spark, landing, files_per_trigger=7, extra_columns="delivery int")
+        start(stream, Warehouse(spark, os.path.join(scratch_dir, "wh"), name), os.path.join(cp, folder)).awaitTermination()
+
+    def stop_once(self, versions, run_id=None):
+        added.extend(v.version for v in versions[:1] if v.adds)
+        stops = len(added) == 2 and not stopped
+        if written or not stops:
+            commit(self, versions, run_id)
+        if stops:
+            stopped.append(added[-1])
+            raise RuntimeError("made-up stop for the test")
 
     deliver(True)
-    monkeypatch.setattr(S, "write_batch", stop_in_second_batch)
-    with pytest.raises(StreamingQueryException):
-        run()
     deliver(False)
-    run()
-    assert written[1] == written[2]
+    monkeypatch.setattr(Warehouse, "commit", stop_once)
+    for start, folder in ((S.start_daily_sales_totals, "totals"), (S.start_bronze_append, "bronze")):
+        added.clear()
+        stopped.clear()
+        with pytest.raises(StreamingQueryException):
+            run(start, folder)
+        run(start, folder)
+        assert stopped
     cleaned = silver.silver_sales(extracts.parse_extract(lines, "crm_sales_details"))
-    _same(S.daily_sales_totals(spark, out), cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+    _same(spark.table(f"{name}_silver.daily_sales_totals"), cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("sls_sales").cast("long").alias("total_sales")
     ))
+    _same(spark.table(f"{name}_bronze.crm_sales_details"), extracts.parse_extract(lines, "crm_sales_details").drop("file_name", "line_no"))
