@@ -112,7 +112,7 @@ def nearest_neighbours(
     asked = queries.where(_usable(F.col(vector_col))).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
     schema = "ids binary, vectors binary, bits binary, scalars binary"
     blocks = rows.where(F.size("v") == dims).mapInArrow(partial(_blocks, BLOCK, dims, True), schema)
-    query_blocks = asked.where(F.size("v") == dims).coalesce(8).mapInArrow(partial(_blocks, QUERY_BLOCK, dims, False), schema)
+    query_blocks = asked.where(F.size("v") == dims).repartition("id").mapInArrow(partial(_blocks, QUERY_BLOCK, dims, False), schema)
     query_blocks = query_blocks.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     found = blocks.crossJoin(query_blocks).repartition(F.xxhash64("ids", "query_ids")).mapInArrow(
         partial(_search, k, dims), "query_id long, vec_id long, score double"

@@ -125,14 +125,15 @@ def redact(text: str, mark: str = "[SECRET]") -> tuple[str]:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in ``text`` replaced and ``n_chars`` counted anew.
+    """``docs`` with the secrets in ``text`` replaced and ``n_chars``, if there, counted anew.
 
     All rows stay.  A null text stays null.  The other columns pass through the scan in the same
     rows, so nothing is joined.
     """
     ship_package(docs.sparkSession)
     clean = F.udf(_redact_one, "string", useArrow=True)
-    return docs.withColumn("text", clean("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    made = docs.withColumn("text", clean("text"))
+    return made.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else made
 
 
 def _redact_one(text: str | None) -> str | None:

@@ -69,15 +69,17 @@ def assign_shards(rows: DataFrame, tree: Tree, key: str = "doc_id") -> DataFrame
     Rows are numbered within hash buckets of a shard and shifted by the count of the buckets
     before, so no shard is ever sorted in one task.  ``key`` must tell rows apart; rows that share
     one get different slots in no set order.  An empty table gives an empty table.  Columns named
-    ``shard`` or ``slot`` are replaced.
+    ``shard`` or ``slot`` are replaced; all others stay, whatever their names.
     """
-    placed = rows.drop("shard", "slot").withColumn("shard", choose_shard(F.col(key), tree))
     bucket = F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(SLOT_BUCKETS)).cast("int")
-    counts = placed.select(F.col("shard").alias("_shard"), bucket.alias("_bucket")).groupBy("_shard", "_bucket").count()
-    before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("shard", "_b").orderBy(key))
-    numbered = placed.withColumn("_b", bucket).withColumn("_n", within)
+    placed = rows.select(
+        F.struct(*(F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot"))).alias("row"),
+        F.col(key).alias("key"), choose_shard(F.col(key), tree).alias("shard"), bucket.alias("bucket"),
+    )
+    counts = placed.groupBy("shard", "bucket").count()
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("key"))
     # at most SLOT_BUCKETS rows for each shard of the tree
-    joined = numbered.join(F.broadcast(offsets), (F.col("shard") == F.col("_shard")) & (F.col("_b") == F.col("_bucket")))
-    return joined.withColumn("slot", F.col("_before") + F.col("_n") - 1).drop("_b", "_n", "_shard", "_bucket", "_before")
+    joined = placed.withColumn("number", within).join(F.broadcast(offsets), ["shard", "bucket"])
+    return joined.select("row.*", "shard", (F.col("before") + F.col("number") - 1).alias("slot"))
