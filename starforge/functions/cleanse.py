@@ -160,25 +160,17 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     """``yyyyMMdd`` integer to a date.
 
     NULL, 0, text not 8 characters long (a '-' counts) or a day that does not
-    exist gives NULL.  The date is built arithmetically (year, month and day
-    split with integer operations, the day checked against the month's
-    length), which avoids a text parse per value.  With ``strict`` an
-    8-character value naming no real day raises instead (ANSI mode).
+    exist gives NULL.  The value appears only a few times in the expression:
+    Spark copies it into every filter on the date, and a long one would grow
+    beyond what the JVM compiles.  With ``strict`` an 8-character value naming
+    no real day raises instead (ANSI mode).
     """
     v = _col(c)
+    s = v.cast("string")
     if strict:
-        s = v.cast("string")
         return F.when((F.length(s) == 8) & (v != 0), F.to_date(s, "yyyyMMdd"))
-    y = F.floor(v / 10000).cast("int")
-    m = (F.floor(v / 100) % 100).cast("int")
-    d = (v % 100).cast("int")
-    plausible = (v >= 10000000) & (v <= 99999999) & (m >= 1) & (m <= 12) & (d >= 1)
-    # Month and year fall back to safe values outside plausible rows, so no
-    # invalid date is built even when Spark evaluates shared parts eagerly.
-    sy = F.when(plausible, y).otherwise(F.lit(2000))
-    sm = F.when(plausible, m).otherwise(F.lit(1))
-    real = plausible & (d <= F.dayofmonth(F.last_day(F.make_date(sy, sm, F.lit(1)))))
-    return F.when(real, F.make_date(sy, sm, F.when(real, d).otherwise(F.lit(1))))
+    dashed = F.overlay(F.overlay(s, F.lit("-"), F.lit(7), F.lit(0)), F.lit("-"), F.lit(5), F.lit(0))
+    return F.when(v.between(10000000, 99999999), dashed.try_cast("date"))
 
 
 def null_future_dates(c: Column | str, as_of: _dt.date | str | Column) -> Column:

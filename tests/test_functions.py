@@ -81,6 +81,16 @@ def test_int_to_date(spark):
     assert got == [dt.date(2024, 2, 29), None, None, None, None, None]
 
 
+def test_int_to_date_knows_month_lengths(spark):
+    days = [20230228, 20230229, 20000229, 19000229, 20230431, 20231231, 20231301, 20230100, 99991231, 10000101]
+    got = [r[0] for r in spark.createDataFrame([(d,) for d in days], "d int").select(C.int_to_date("d")).collect()]
+    assert got == [dt.date(2023, 2, 28), None, dt.date(2000, 2, 29), None, None, dt.date(2023, 12, 31), None, None, dt.date(9999, 12, 31), dt.date(1000, 1, 1)]
+
+
+def test_int_to_date_stays_short_in_filters(spark):
+    assert str(C.int_to_date("day_number")).count("day_number") <= 4
+
+
 def test_int_to_date_strict_raises(spark):
     df = spark.createDataFrame([(20230230,)], "d int")
     with pytest.raises(Exception):
