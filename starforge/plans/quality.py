@@ -16,6 +16,7 @@ from starforge.functions.cleanse import derived_price, match_key, product_number
 from starforge.operators import checks as C
 from starforge.operators.joins import keys_not_in
 from starforge.plans.silver import DEFAULT_AS_OF, clean_country
+from starforge.session import materialize
 
 # Oldest plausible birth date.
 OLDEST_BIRTH_DATE = _dt.date(1924, 1, 1)
@@ -203,10 +204,19 @@ def lookup_key_repeats(demographics: DataFrame, locations: DataFrame, erp_px_cat
 
 
 def repeated_sales_lines(crm_sales_details: DataFrame) -> DataFrame:
-    """Raw order lines occurring more than once, identical in every column, with their copy count."""
+    """Raw order lines occurring more than once, identical in every column, with their copy count.
+
+    Lines are first counted by a hash, so no task holds whole lines that occur once; lines that share
+    a hash are then compared in every column.
+    """
     cols = crm_sales_details.columns
+    hashed = crm_sales_details.withColumn("_hash", F.xxhash64(*cols))
+    n = int(crm_sales_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = hashed.select("_hash").repartition(n, "_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    shared = materialize(counted.where("n > 1").select("_hash"), "shared_hashes")
     return (
-        crm_sales_details.groupBy(*cols)
+        hashed.join(shared, "_hash", "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

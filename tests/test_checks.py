@@ -116,3 +116,10 @@ def test_silver_keeps_categories_and_fills_products(table):
 def test_customers_without_id_go(table):
     given = table("crm_cust_info", {"cst_idd": None, "cst_key": "CU0"}, {"cst_idd": 1, "cst_key": "CU1", "cst_firstname": " Ann "})
     assert rows(silver.silver_customers(given)) == [(1, "CU1", "Ann", None, "n/a", "n/a", None)]
+
+
+def test_repeated_sales_lines_group_only_lines_that_share_a_hash(spark):
+    lines = spark.createDataFrame([("SO1", 1), ("SO1", 1), ("SO1", None), ("SO2", None), ("SO2", None), ("SO2", None)], "sls_ord_num string, sls_sales int")
+    found = quality.repeated_sales_lines(lines)
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [("SO1", 1, 2), ("SO2", None, 3)]
