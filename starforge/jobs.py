@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import match_key
 from starforge.operators.history import versions_at
-from starforge.operators.joins import find_orphans
 from starforge.plans import audits, gold, quality, reports, silver
 from starforge.schemas import BRONZE_TABLES
 from starforge.sources import extracts
@@ -224,16 +223,12 @@ def products_without_category(spark: SparkSession, root: str) -> DataFrame:
 
 def facts_without_product(spark: SparkSession, root: str) -> DataFrame:
     """Fact lines that do not reach the product dimension."""
-    sales, products, customers = _star(spark, root)
-    fact = gold.fact_sales(sales, products, customers)
-    return find_orphans(fact, products.df, "product_key", "product_key")
+    return gold.facts_without_product(*_star(spark, root))
 
 
 def facts_without_customer(spark: SparkSession, root: str) -> DataFrame:
     """Fact lines that do not reach the customer dimension."""
-    sales, products, customers = _star(spark, root)
-    fact = gold.fact_sales(sales, products, customers)
-    return find_orphans(fact, customers.df, "customer_key", "customer_key")
+    return gold.facts_without_customer(*_star(spark, root))
 
 
 def lookup_key_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -431,7 +426,6 @@ def check_findings(spark: SparkSession, root: str, as_of=AS_OF) -> dict[str, Dat
     locations = silver.silver_locations(raw["erp_loc_a101"])
     dim_p = gold.dim_products(products, silver.silver_categories(raw["erp_px_cat_g1v2"]))
     dim_c = gold.dim_customers(customers, demographics, locations)
-    fact = gold.fact_sales(sales, dim_p, dim_c)
     q = quality
     return {
         "dup_customer_ids": q.dup_customer_ids(raw["crm_cust_info"]),
@@ -462,8 +456,8 @@ def check_findings(spark: SparkSession, root: str, as_of=AS_OF) -> dict[str, Dat
         "future_birth_dates_silver": q.future_birth_dates_silver(demographics, as_of),
         "country_mapping_preview": q.country_mapping_preview(raw["erp_loc_a101"]),
         "location_ids_with_dash": q.location_ids_with_dash(locations),
-        "facts_without_product": find_orphans(fact, dim_p.df, "product_key", "product_key"),
-        "facts_without_customer": find_orphans(fact, dim_c.df, "customer_key", "customer_key"),
+        "facts_without_product": gold.facts_without_product(sales, dim_p, dim_c),
+        "facts_without_customer": gold.facts_without_customer(sales, dim_p, dim_c),
     }
 
 

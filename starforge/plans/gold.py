@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import conform_columns, current_rows, match_key, prefer_source
-from starforge.operators.joins import left_lookup
+from starforge.operators.joins import find_orphans, left_lookup
 from starforge.operators.keys import NumberedRows, number_rows
 from starforge.schemas import GOLD_COLUMNS, column_names
 
@@ -156,3 +156,18 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> D
     The current product is used whatever the order date.
     """
     return conform_columns(sales_with_dimensions(sales, products, customers), FACT_NAMES)
+
+
+def facts_without_product(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+    """Fact rows whose order line finds no product.
+
+    A line has a surrogate key exactly if its business key is in the dimension, so the lines are
+    checked before they are joined, and only those found become fact rows.
+    """
+    lines = find_orphans(sales, products.df, match_key("sls_prd_key"), match_key("product_number"))
+    return fact_sales(lines, products, customers)
+
+
+def facts_without_customer(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+    """Fact rows whose order line finds no customer (see :func:`facts_without_product`)."""
+    return fact_sales(find_orphans(sales, customers.df, "sls_cust_id", "customer_id"), products, customers)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -69,6 +70,20 @@ def test_find_orphans_keeps_null_keys(spark):
     assert got == [None, 2]
 
 
+@pytest.mark.parametrize("found_by", ["find_orphans", "keys_not_in"])
+def test_few_misses_need_no_shuffle_of_the_facts(spark, found_by):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        fact = spark.range(50_003).select(F.col("id").alias("k"), F.lit("x").alias("payload"))
+        dim = spark.range(50_000).withColumnRenamed("id", "k")
+        got = find_orphans(fact, dim, "k", "k") if found_by == "find_orphans" else keys_not_in(fact, F.col("k"), dim, F.col("k"))
+        assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["k"] for r in got.collect()) == [50_000, 50_001, 50_002]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_keys_not_in_matches_sql(spark):
     left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     cases = {"one": [(1,)], "with_null": [(1,), (None,)], "empty": []}
