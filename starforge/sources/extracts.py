@@ -47,10 +47,6 @@ def is_data_line(line_no: Column, text: Column) -> Column:
     return (line_no != 1) & (F.trim(text) != F.lit(""))
 
 
-# Digit strings this short always fit the type; longer ones are range-checked by a cast.
-_SAFE_DIGITS = {"int": 9, "bigint": 18}
-
-
 def _days_in_month(y: Column, m: Column) -> Column:
     return F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
 
@@ -81,9 +77,7 @@ def field_ok(raw: Column, dtype: str) -> Column:
         return F.lit(True)
     empty = raw == F.lit("")
     if dtype in ("int", "bigint"):
-        short = raw.rlike(rf"\A-?[0-9]{{1,{_SAFE_DIGITS[dtype]}}}\z")
-        long_digits = raw.rlike(_INT_PATTERN)
-        return F.when(empty | short, F.lit(True)).when(long_digits, raw.try_cast(dtype).isNotNull()).otherwise(F.lit(False))
+        return F.coalesce(empty | field_value(raw, dtype).isNotNull(), F.lit(False))
     if dtype == "date":
         y, m, d = _date_parts(raw)
         return F.when(empty, F.lit(True)).when(raw.rlike(_DATE_PATTERN), _real_day(y, m, d)).otherwise(F.lit(False))
@@ -111,7 +105,7 @@ def field_value(raw: Column, dtype: str) -> Column:
     if dtype == "string":
         return F.when(~empty, raw)
     if dtype in ("int", "bigint"):
-        return F.when(~empty, raw.try_cast(dtype))
+        return F.when(raw.rlike(_INT_PATTERN), raw.try_cast(dtype))
     if dtype == "date":
         y, m, d = _date_parts(raw)
         real = ~empty & raw.rlike(_DATE_PATTERN) & _real_day(y, m, d)
@@ -143,6 +137,18 @@ def table_of(file_name: Column | str = "file_name") -> Column:
     return out
 
 
+def _with_values(split: DataFrame, table: str) -> tuple[DataFrame, Column]:
+    """``split`` with the typed values ``_v0, _v1, ...`` of its fields ``_f``, and whether all of them parse.
+
+    A field parses if it is empty or has a value, so each value is worked out once for both uses.
+    """
+    columns = EXTRACT_BY_TABLE[table].columns
+    raw = [F.try_element_at(F.col("_f"), F.lit(i + 1)) for i in range(len(columns))]
+    values = {f"_v{i}": field_value(r, dtype).cast(dtype) for i, (r, (_, dtype)) in enumerate(zip(raw, columns, strict=True))}
+    ok = reduce(and_, ((r == F.lit("")) | F.col(f"_v{i}").isNotNull() for i, r in enumerate(raw) if columns[i][1] != "string"), F.lit(True))
+    return split.withColumns(values), ok
+
+
 def parse_extract(lines: DataFrame, table: str, keep_source: bool = True, keep_received: bool = False) -> DataFrame:
     """Typed rows of one bronze table from the raw lines of its extract folder.
 
@@ -160,19 +166,14 @@ def parse_extract(lines: DataFrame, table: str, keep_source: bool = True, keep_r
     staged = selected.where(is_data_line(F.col("line_no"), F.col("_text"))).select(
         *source, fields.alias("_f")
     )
-    typed = []
-    ok = F.size(F.col("_f")) == spec.field_count
-    for i, (name, dtype) in enumerate(spec.columns):
-        raw = F.try_element_at(F.col("_f"), F.lit(i + 1))
-        typed.append(field_value(raw, dtype).cast(dtype).alias(name))
-        if dtype != "string":
-            ok = ok & field_ok(raw, dtype)
+    valued, ok = _with_values(staged, table)
+    typed = [F.col(f"_v{i}").alias(name) for i, (name, _) in enumerate(spec.columns)]
     # Each line yields its typed row only when it parses.  The row is built
     # in one projection and emitted through ``inline``, so the split fields
     # are computed once per line (a filter on the same test would repeat the
     # split for every field it reads).
-    row = F.when(ok, F.array(F.struct(*typed)))
-    out = staged.select(*source, F.inline(row))
+    row = F.when(ok & (F.size("_f") == spec.field_count), F.array(F.struct(*typed)))
+    out = valued.select(*source, F.inline(row))
     if not keep_source:
         out = out.drop("file_name", "line_no")
     return out
@@ -192,11 +193,10 @@ def classified_fields(lines: DataFrame, table: str) -> DataFrame:
     spec = EXTRACT_BY_TABLE[table]
     data = lines.where((F.col("line_no") == 1) | (F.trim(line_text(F.col("line"))) != F.lit("")))
     split = data.withColumn("_f", _fields(line_text(F.col("line"))))
-    raw = [F.try_element_at(F.col("_f"), F.lit(i + 1)) for i in range(spec.field_count)]
-    ok = reduce(and_, (field_ok(r, dtype) for r, (_, dtype) in zip(raw, spec.columns, strict=True)))
+    valued, ok = _with_values(split, table)
     reason = F.when(F.size("_f") != spec.field_count, F.lit(FIELD_COUNT)).when(~ok, F.lit(BAD_VALUE))
-    typed = [field_value(r, dtype).cast(dtype).alias(name) for r, (name, dtype) in zip(raw, spec.columns, strict=True)]
-    return split.select(*lines.columns, F.when(F.col("line_no") != 1, reason).alias("reason"), *typed)
+    typed = [F.col(f"_v{i}").alias(name) for i, (name, _) in enumerate(spec.columns)]
+    return valued.select(*lines.columns, F.when(F.col("line_no") != 1, reason).alias("reason"), *typed)
 
 
 def _typed_positions() -> list[tuple[int, str]]:

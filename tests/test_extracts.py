@@ -72,3 +72,12 @@ def test_duplicate_files(spark):
     rows += [(other, t3, i + 1, line) for i, line in enumerate(body)]
     got = [tuple(r) for r in extracts.duplicate_files(_lines(spark, rows)).collect()]
     assert got == [(b, a, t2)]
+
+
+def test_lines_are_told_apart_by_whether_their_fields_parse(spark):
+    # lines made up for the test
+    lines = ["h", "SO1,P,7,20200101,20200102,20200103,10,1,10", "SO2,P,,,,,,,", "SO3,P, 7,,,,,,", "SO4,P,7,99999999999,,,,,", "SO5,P", "SO6,P,-7,0,,,,,\r"]
+    rows = [("source_crm/sales_details/a.csv", n, line) for n, line in enumerate(lines, 1)]
+    found = extracts.classified_fields(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), "crm_sales_details")
+    seen = [(r["reason"], r["sls_cust_id"]) for r in found.orderBy("line_no").collect()]
+    assert seen == [(None, None), (None, 7), (None, None), ("bad_value", None), ("bad_value", 7), ("field_count", None), (None, -7)]
