@@ -36,6 +36,7 @@ from starforge.sources.warehouse import Warehouse
 
 EXTRACT_LINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string"
 BATCH_COLUMN = "batch_id"
+SALES = "crm_sales_details"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -122,10 +123,14 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, table_name string, line s
 # ------------------------------------------------------------------ sales
 
 
-def cleaned_sales_lines(batch: DataFrame) -> DataFrame:
-    """Accepted sales lines of a batch, cleaned as silver cleans them, keeping their source position."""
-    parsed = extracts.parse_extract(batch, "crm_sales_details")
-    return silver.silver_sales(parsed, keep=["file_name", "line_no"])
+def lines_of(lines: DataFrame, table: str) -> DataFrame:
+    """The lines of the extract files of ``table``, spread over all cores.
+
+    A batch holds few files, and a file is read by one task; without this the lines of one large
+    file would also be parsed by one task.  Blocks of neighbouring lines stay together, as they compress well.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.where(extracts.of_table(table)).repartition(cores, "file_name", F.expr("line_no div 1000"))
 
 
 SILVER_SALES_LINE_SCHEMA = (
@@ -138,16 +143,19 @@ def start_sales_to_silver(lines: DataFrame, out_dir: str, checkpoint: str, trigg
     """Clean arriving sales lines into ``<out_dir>/silver_sales``; bad lines go to ``<out_dir>/quarantine``.
 
     Nothing is dropped for lateness: late files and old order dates are
-    processed like any other line.
+    processed like any other line.  Each line is parsed once for both outputs.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sales = batch.where(F.col("file_name").startswith("source_crm/sales_details/")).persist()
+        kept = F.when(F.col("reason").isNotNull(), F.col("line"))
+        read = extracts.classified_fields(lines_of(batch, SALES), SALES).withColumn("line", kept).persist()
         try:
-            write_batch(extracts.quarantine_lines(sales), _join(out_dir, "quarantine"), batch_id)
-            write_batch(cleaned_sales_lines(sales), _join(out_dir, "silver_sales"), batch_id)
+            rejected = read.where("reason IS NOT NULL").withColumn("table_name", F.lit(SALES))
+            write_batch(rejected.select("file_name", "line_no", "table_name", "line", "reason"), _join(out_dir, "quarantine"), batch_id)
+            accepted = read.where("reason IS NULL AND line_no != 1")
+            write_batch(silver.silver_sales(accepted, keep=["file_name", "line_no"]), _join(out_dir, "silver_sales"), batch_id)
         finally:
-            sales.unpersist()
+            read.unpersist()
 
     return _start(lines, handle, checkpoint, trigger)
 

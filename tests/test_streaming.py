@@ -73,6 +73,15 @@ def test_sales_stream_restart(spark, scratch_dir):
     _same(q, extracts.quarantine_lines(lines.where(F.col("file_name").startswith("source_crm/sales_details/"))))
 
 
+def test_lines_of_one_large_file_are_spread_over_tasks(spark):
+    lines = spark.range(1, 40_001, numPartitions=1).select(
+        F.lit("source_crm/sales_details/large.csv").alias("file_name"), F.col("id").alias("line_no"), F.lit("a,b").alias("line")
+    )
+    spread = S.lines_of(lines.union(lines.withColumn("file_name", F.lit("source_crm/cust_info/other.csv"))), S.SALES)
+    per_task = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and (len(per_task) > 1 or spark.sparkContext.defaultParallelism == 1)
+
+
 def test_daily_totals_stream_restart(spark, scratch_dir):
     lines, warehouse = _feed_twice(spark, scratch_dir, S.start_daily_sales_totals)
     got = spark.table(warehouse.qualified("silver", "daily_sales_totals"))
