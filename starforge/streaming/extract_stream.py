@@ -170,8 +170,7 @@ def start_daily_sales_totals(lines: DataFrame, warehouse: Warehouse, checkpoint:
     watermark, so a line however late still updates its own day).  Each
     batch replaces only the days it changed.
     """
-    sales = lines.where(F.col("file_name").startswith("source_crm/sales_details/"))
-    cleaned = silver.silver_sales(extracts.parse_extract(sales, "crm_sales_details"))
+    cleaned = silver.silver_sales(extracts.parse_extract(lines_of(lines, SALES), SALES))
     totals = cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("sls_sales").cast("long").alias("total_sales")
     )
