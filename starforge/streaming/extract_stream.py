@@ -190,8 +190,7 @@ def start_customer_latest(lines: DataFrame, warehouse: Warehouse, checkpoint: st
     aggregation keeps the current winner per id as a ``max`` over a struct;
     each batch replaces only the ids whose winner changed.
     """
-    customers = lines.where(F.col("file_name").startswith("source_crm/cust_info/"))
-    with_arrival = extracts.parse_extract(customers, "crm_cust_info", keep_received=True)
+    with_arrival = extracts.parse_extract(lines_of(lines, "crm_cust_info"), "crm_cust_info", keep_received=True)
     record_cols = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
     winners = (
         with_arrival.where(F.col("cst_idd").isNotNull())
