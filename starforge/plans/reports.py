@@ -167,13 +167,14 @@ def yearly_category_sales(sales: DataFrame, products: Dimension, customers: Dime
     Lines without an order date are left out.  ``previous_year_sales`` is
     the same category's total in the year before (NULL if it had no lines
     then).  The year-over-year pairing joins the small aggregate to itself,
-    never the fact.
+    never the fact; the aggregate is staged, so the order lines are read once.
     """
     lines = sales_with_dimensions(sales, products, customers, ["category"], [])
-    totals = (
+    totals = materialize(
         lines.where(F.col("sls_order_dt").isNotNull())
         .groupBy(F.year("sls_order_dt").alias("order_year"), "category")
-        .agg(F.sum("sls_sales").cast("long").alias("total_sales"), F.count(F.lit(1)).alias("line_count"))
+        .agg(F.sum("sls_sales").cast("long").alias("total_sales"), F.count(F.lit(1)).alias("line_count")),
+        "yearly_totals",
     )
     previous = totals.select(
         (F.col("order_year") + 1).alias("_y"), F.col("category").alias("_c"), F.col("total_sales").alias("previous_year_sales")

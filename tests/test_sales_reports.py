@@ -104,3 +104,14 @@ def test_changes_count_repeated_rows(spark):
     new = table(*[(1, "x", dt.datetime(2024, 1, 1))] * 5, (2, None, None), (3, "Y", None))
     assert rows(changed_rows(old, new).where("change <> 0").select("a", "b", "change")) == [(1, "x", 2), (3, "Y", 1), (3, "y", -1)]
     assert changed_rows(new, new).where("change <> 0").count() == 0
+
+
+def test_yearly_sales_read_the_order_lines_once(spark, scratch_dir):
+    given = [line("O1", "P1", 1, D(2024, 3, 1)), line("O2", "P1", 1, D(2025, 3, 1), 30), line("O3", "P9", 1, D(2025, 4, 1), 5), line("O4", "P1", 1, None)]
+    spark.createDataFrame(given, SALES).write.parquet(f"{scratch_dir}/sales")
+    products = Dimension(spark.createDataFrame([("P1", "Bikes")], "product_number string, category string"), 1)
+    customers = Dimension(spark.createDataFrame([(1,)], "customer_id bigint"), 1)
+    found = reports.yearly_category_sales(spark.read.parquet(f"{scratch_dir}/sales"), products, customers)
+    assert rows(found) == [(2024, "Bikes", 10, 1, None), (2025, "Bikes", 30, 1, 10), (2025, None, 5, 1, None)]
+    # the pairing with the year before works on stored totals, not on the lines
+    assert not any(f"{scratch_dir}/sales" in f for f in found.inputFiles())
